@@ -382,3 +382,201 @@ def new_fields(changes: DataFrame, spec: MirrorSpec) -> list[str]:
 def route_names(changes: DataFrame) -> DataFrame:
     """Add ``target_table``: the topic with dots as underscores."""
     return changes.withColumn("target_table", mirror_name(F.col("topic")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+
+# Non-tombstone records, one per position, with envelope fields and the key's value as bigint.
+CLEAN_CHANGES_SQL = r"""
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, ts,
+       value->>'$.op' AS op, value->>'$.before' AS before, value->>'$.after' AS after,
+       value->>'$.updateDescription.updatedFields' AS updated,
+       CAST(json_extract(value, '$.updateDescription.removedFields') AS VARCHAR[]) AS removed,
+       value->>'$.source.db' AS src_db, value->>'$.source.table' AS src_table,
+       value->>'$.source.collection' AS src_collection,
+       CAST(value->>'$.source.ts_ms' AS BIGINT) AS ts_ms,
+       TRY_CAST(regexp_extract(key, ':\s*"?(-?[0-9]+)"?', 1) AS BIGINT) AS key_id
+FROM change_log WHERE value IS NOT NULL
+"""
+
+
+def _newest_sql(topic: str) -> str:
+    return f"""
+SELECT * FROM ({CLEAN_CHANGES_SQL}) c
+WHERE topic = '{topic}' AND op IN ('r', 'c', 'u', 'd')
+QUALIFY row_number() OVER (PARTITION BY key_id ORDER BY ts_ms DESC, "offset" DESC) = 1
+"""
+
+
+def _document_field_sql(name: str) -> str:
+    """JSON of field ``name`` in the row a document change leaves behind."""
+    return (
+        f"CASE WHEN op IN ('r', 'c') THEN json_extract(after, '$.{name}') "
+        f"WHEN op = 'd' THEN json_extract(before, '$.{name}') "
+        f"WHEN list_contains(json_keys(updated), '{name}') THEN json_extract(updated, '$.{name}') "
+        f"WHEN list_contains(coalesce(removed, []), '{name}') THEN NULL "
+        f"ELSE json_extract(before, '$.{name}') END"
+    )
+
+
+SHIPMENTS_MIRROR_SQL = f"""
+WITH n AS ({_newest_sql('pgsrc.public.shipments')}),
+i AS (SELECT *, CASE WHEN op = 'd' THEN before ELSE after END AS img FROM n)
+SELECT key_id AS shipment_id, CAST(img->>'$.order_id' AS BIGINT) AS order_id, img->>'$.date_created' AS date_created,
+       img->>'$.status' AS status, op AS __op, src_table AS __table, ts_ms AS __source_ts_ms, src_db AS __db,
+       false AS __deleted, epoch_ms(ts_ms) AS __source_ts
+FROM i WHERE op <> 'd'
+"""
+
+SUPPLIERS_MIRROR_SQL = f"""
+WITH n AS ({_newest_sql('pgsrc.public.suppliers')}),
+i AS (SELECT *, CASE WHEN op = 'd' THEN before ELSE after END AS img FROM n)
+SELECT key_id AS supplier_id, img->>'$.supplier_name' AS supplier_name, op AS __op, src_table AS __table,
+       ts_ms AS __source_ts_ms, src_db AS __db, false AS __deleted, epoch_ms(ts_ms) AS __source_ts,
+       img->>'$.email_address' AS email_address
+FROM i WHERE op <> 'd'
+"""
+
+DOCUMENT_ORDERS_MIRROR_SQL = f"""
+WITH n AS ({_newest_sql('docsrc.inventory.orders')})
+SELECT key_id AS _id, CAST(({_document_field_sql('order_date')})->>'$."$date"' AS BIGINT) AS order_date,
+       CAST({_document_field_sql('purchaser_id')} AS BIGINT) AS purchaser_id,
+       CAST({_document_field_sql('quantity')} AS INTEGER) AS quantity,
+       CAST({_document_field_sql('product_id')} AS BIGINT) AS product_id,
+       false AS __deleted, op AS __op, src_collection AS __collection, ts_ms AS __source_ts_ms, src_db AS __db,
+       epoch_ms(ts_ms) AS __source_ts
+FROM n WHERE op <> 'd'
+"""
+
+DOCUMENT_PRODUCTS_MIRROR_SQL = f"""
+WITH n AS ({_newest_sql('docsrc.inventory.products')})
+SELECT key_id AS _id, ({_document_field_sql('name')})->>'$' AS name,
+       ({_document_field_sql('description')})->>'$' AS description,
+       TRY_CAST(({_document_field_sql('weight')})->>'$."$numberDecimal"' AS DECIMAL(38, 3)) AS weight,
+       CAST({_document_field_sql('quantity')} AS INTEGER) AS quantity,
+       false AS __deleted, op AS __op, src_collection AS __collection, ts_ms AS __source_ts_ms, src_db AS __db,
+       epoch_ms(ts_ms) AS __source_ts
+FROM n WHERE op <> 'd'
+"""
+
+DOCUMENT_CUSTOMERS_MIRROR_SQL = f"""
+WITH n AS ({_newest_sql('docsrc.inventory.customers')})
+SELECT key_id AS _id, ({_document_field_sql('first_name')})->>'$' AS first_name,
+       ({_document_field_sql('last_name')})->>'$' AS last_name,
+       CAST({_document_field_sql('contact')} AS STRUCT("type" VARCHAR, "value" VARCHAR)[]) AS contact,
+       false AS __deleted, op AS __op, src_collection AS __collection, ts_ms AS __source_ts_ms, src_db AS __db,
+       epoch_ms(ts_ms) AS __source_ts
+FROM n WHERE op <> 'd'
+"""
+
+CDC_DELETE_SQL = f"""
+SELECT key_id AS shipment_id, ts_ms AS deleted_ts_ms FROM ({_newest_sql('pgsrc.public.shipments')}) n WHERE op = 'd'
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT topic, key_id, op, ts_ms AS source_ts_ms, "offset" FROM ({CLEAN_CHANGES_SQL}) c
+WHERE topic IN ('pgsrc.public.shipments', 'pgsrc.public.suppliers', 'docsrc.inventory.orders',
+                'docsrc.inventory.products', 'docsrc.inventory.customers') AND op IN ('r', 'c', 'u', 'd')
+QUALIFY row_number() OVER (PARTITION BY topic, key_id ORDER BY ts_ms DESC, "offset" DESC) = 1
+"""
+
+DROP_TOMBSTONES_SQL = """
+SELECT topic, "partition", "offset", key, value, ts FROM change_log WHERE value IS NOT NULL
+"""
+
+TOPIC_FILTER_SQL = r"""
+SELECT topic, "partition", "offset", key, value, ts FROM change_log
+WHERE regexp_full_match(topic, 'pgsrc\.public\.(shipments|suppliers)|docsrc\.inventory\..*')
+"""
+
+CAPTURE_FILTER_SQL = """
+SELECT topic, "partition", "offset", key, value, ts FROM change_log
+WHERE (CASE WHEN value->>'$.source.table' IS NOT NULL THEN (value->>'$.source.schema') || '.' || (value->>'$.source.table')
+            WHEN value->>'$.source.collection' IS NOT NULL THEN (value->>'$.source.db') || '.' || (value->>'$.source.collection')
+       END) IN ('public.shipments', 'public.suppliers', 'inventory.orders', 'inventory.products', 'inventory.customers')
+"""
+
+RENAME_KEY_FIELD_SQL = """
+SELECT topic, "partition", "offset",
+       '{"_id":' || CAST(json_extract(key, '$.id') AS VARCHAR) || '}' AS key
+FROM change_log WHERE starts_with(topic, 'docsrc.inventory.')
+"""
+
+ADD_CHANGE_METADATA_SQL = """
+SELECT topic, "partition", "offset", value->>'$.op' AS __op, value->>'$.source.table' AS __table,
+       value->>'$.source.collection' AS __collection, CAST(value->>'$.source.ts_ms' AS BIGINT) AS __source_ts_ms,
+       value->>'$.source.db' AS __db, epoch_ms(CAST(value->>'$.source.ts_ms' AS BIGINT)) AS __source_ts
+FROM change_log WHERE value IS NOT NULL
+"""
+
+UNWRAP_ROW_CHANGE_SQL = """
+SELECT "offset", value->>'$.op' AS op, CAST((value->>'$.after')->>'$.shipment_id' AS BIGINT) AS shipment_id,
+       CAST((value->>'$.after')->>'$.order_id' AS BIGINT) AS order_id,
+       (value->>'$.after')->>'$.date_created' AS date_created, (value->>'$.after')->>'$.status' AS status
+FROM change_log
+WHERE topic = 'pgsrc.public.shipments' AND value IS NOT NULL AND value->>'$.op' IN ('r', 'c', 'u')
+"""
+
+UNWRAP_DOCUMENT_CHANGE_SQL = """
+SELECT "offset", value->>'$.op' AS op, CAST((value->>'$.after')->>'$._id' AS BIGINT) AS _id,
+       CAST((value->>'$.after')->>'$.order_date."$date"' AS BIGINT) AS order_date,
+       CAST((value->>'$.after')->>'$.purchaser_id' AS BIGINT) AS purchaser_id,
+       CAST((value->>'$.after')->>'$.quantity' AS INTEGER) AS quantity,
+       CAST((value->>'$.after')->>'$.product_id' AS BIGINT) AS product_id
+FROM change_log
+WHERE topic = 'docsrc.inventory.orders' AND value IS NOT NULL AND value->>'$.op' IN ('r', 'c')
+"""
+
+EPOCH_MILLIS_TO_TIMESTAMP_SQL = """
+SELECT "offset", CAST((value->>'$.after')->>'$._id' AS BIGINT) AS _id,
+       CAST((value->>'$.after')->>'$.order_date."$date"' AS BIGINT) AS order_date_ms,
+       epoch_ms(CAST((value->>'$.after')->>'$.order_date."$date"' AS BIGINT)) AS order_date
+FROM change_log
+WHERE topic = 'docsrc.inventory.orders' AND value IS NOT NULL AND value->>'$.op' IN ('r', 'c')
+  AND value->>'$.after' IS NOT NULL
+"""
+
+APPLY_DOCUMENT_PATCH_SQL = f"""
+WITH u AS (
+  SELECT "offset", key, value->>'$.op' AS op, value->>'$.before' AS before, NULL AS after,
+         value->>'$.updateDescription.updatedFields' AS updated,
+         CAST(json_extract(value, '$.updateDescription.removedFields') AS VARCHAR[]) AS removed
+  FROM change_log
+  WHERE topic = 'docsrc.inventory.products' AND value IS NOT NULL AND value->>'$.op' = 'u')
+SELECT "offset", coalesce(CAST({_document_field_sql('_id')} AS BIGINT),
+                          TRY_CAST(regexp_extract(key, ':\\s*"?(-?[0-9]+)"?', 1) AS BIGINT)) AS _id,
+       ({_document_field_sql('name')})->>'$' AS name,
+       ({_document_field_sql('description')})->>'$' AS description,
+       TRY_CAST(({_document_field_sql('weight')})->>'$."$numberDecimal"' AS DECIMAL(38, 3)) AS weight,
+       CAST({_document_field_sql('quantity')} AS INTEGER) AS quantity
+FROM u
+"""
+
+REWRITE_DELETES_SQL = """
+WITH r AS (
+  SELECT "offset", value->>'$.op' AS op,
+         CASE WHEN value->>'$.op' = 'd' THEN value->>'$.before' ELSE value->>'$.after' END AS img
+  FROM change_log WHERE topic = 'pgsrc.public.shipments' AND value IS NOT NULL)
+SELECT "offset", op, CAST(img->>'$.shipment_id' AS BIGINT) AS shipment_id, CAST(img->>'$.order_id' AS BIGINT) AS order_id,
+       img->>'$.date_created' AS date_created, img->>'$.status' AS status, op = 'd' AS __deleted
+FROM r
+"""
+
+SCHEMA_FREEZE_SQL = """
+SELECT "offset", CAST((value->>'$.after')->>'$.supplier_id' AS BIGINT) AS supplier_id,
+       (value->>'$.after')->>'$.supplier_name' AS supplier_name
+FROM change_log
+WHERE topic = 'pgsrc.public.suppliers' AND value IS NOT NULL AND value->>'$.after' IS NOT NULL
+"""
+
+DISCOVER_FIELDS_SQL = f"""
+WITH p AS (SELECT topic, "offset", unnest(json_keys(coalesce(after, before))) AS field FROM ({CLEAN_CHANGES_SQL}) c)
+SELECT topic, field, MIN("offset") AS first_offset, COUNT(*) AS records FROM p GROUP BY topic, field
+"""
+
+ROUTE_TO_TABLES_SQL = f"""
+SELECT replace(topic, '.', '_') AS target_table, COUNT(*) AS records FROM ({CLEAN_CHANGES_SQL}) c
+WHERE topic IN ('pgsrc.public.shipments', 'pgsrc.public.suppliers', 'docsrc.inventory.orders',
+                'docsrc.inventory.products', 'docsrc.inventory.customers')
+GROUP BY 1
+"""

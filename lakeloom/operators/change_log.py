@@ -131,3 +131,48 @@ def mirror_freshness(
     return graded.select(
         mirror_name(F.col("topic")).alias("table_name"), "newest", freshness_status(age, warn_after, error_after).alias("status")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+
+REPLAYED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", COUNT(*) AS copies FROM change_log GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+
+def _clean_sql() -> str:
+    from lakeloom.operators.cdc import CLEAN_CHANGES_SQL
+
+    return CLEAN_CHANGES_SQL
+
+
+LATE_CHANGE_REPORT_SQL = f"""
+WITH c AS ({_clean_sql()}),
+f AS (SELECT topic, ts_ms, MAX(ts_ms) OVER (PARTITION BY topic, key ORDER BY "offset"
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer FROM c)
+SELECT topic, COUNT(*) AS records, COUNT(*) FILTER (WHERE newer > ts_ms) AS late_records FROM f GROUP BY topic
+"""
+
+CHANGE_ACTIVITY_DAILY_SQL = f"""
+SELECT topic, CAST(epoch_ms(ts_ms) AS DATE) AS day, op, COUNT(*) AS changes FROM ({_clean_sql()}) c GROUP BY ALL
+"""
+
+BUSIEST_KEYS_SQL = f"""
+SELECT topic, key, changes, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT topic, key, COUNT(*) AS changes,
+         row_number() OVER (PARTITION BY topic ORDER BY COUNT(*) DESC, key ASC) AS rank
+  FROM ({_clean_sql()}) c GROUP BY topic, key) r
+WHERE rank <= 3
+"""
+
+MIRROR_FRESHNESS_SQL = """
+WITH t(topic) AS (VALUES ('pgsrc.public.shipments'), ('pgsrc.public.suppliers'), ('docsrc.inventory.orders'),
+                         ('docsrc.inventory.products'), ('docsrc.inventory.customers')),
+n AS (SELECT topic, MAX(CAST(value->>'$.source.ts_ms' AS BIGINT)) AS ts_ms FROM change_log
+      WHERE value IS NOT NULL GROUP BY topic)
+SELECT replace(t.topic, '.', '_') AS table_name, epoch_ms(n.ts_ms) AS newest,
+       CASE WHEN n.ts_ms IS NULL OR TIMESTAMP '2024-07-01 06:00:00' - epoch_ms(n.ts_ms) > INTERVAL 24 HOUR THEN 'error'
+            WHEN TIMESTAMP '2024-07-01 06:00:00' - epoch_ms(n.ts_ms) > INTERVAL 12 HOUR THEN 'warn'
+            ELSE 'pass' END AS status
+FROM t LEFT JOIN n USING (topic)
+"""

@@ -143,28 +143,53 @@ def customer_contact_mart(customers: DataFrame, fct: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the raw exports, used by the tests.
-STAGED_ORDERS_SQL = """
+
+# ISO-8601 'Z' instants with whole seconds or fractional seconds.
+ISO_FORMATS_SQL = "['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%gZ']"
+
+DECODED_LINES_SQL = """
+CASE WHEN productsList IS NULL THEN NULL ELSE list_transform(productsList, lambda x: struct_pack(
+    productId := x.productId, product := x.product,
+    totalPrice := TRY_CAST(x.totalPrice."$numberDecimal" AS DECIMAL(38, 3)), quantity := x.quantity)) END
+"""
+
+STG_ORDERS_SQL = f"""
 SELECT _id AS order_id, customerId AS customer_id, totalPrice,
-       try_strptime("date"."$date", ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%gZ']) AS order_date,
-       productsList, status AS order_status
+       try_strptime("date"."$date", {ISO_FORMATS_SQL}) AS order_date,
+       {DECODED_LINES_SQL} AS productsList, status AS order_status
 FROM shop_orders
 """
 
+STG_PAYMENTS_SQL = f"""
+SELECT _id AS payment_id, orderId AS order_id, paymentMethod AS payment_method, status AS payment_status, amount,
+       try_strptime("date"."$date", {ISO_FORMATS_SQL}) AS payment_date
+FROM card_payments
+"""
+
+STG_PRODUCTS_SQL = """
+SELECT _id AS product_id, name AS product_name, TRY_CAST(price."$numberDecimal" AS DECIMAL(38, 3)) AS price_euro,
+       quantity, manufacturer AS vendor
+FROM shop_products
+"""
+
+STG_CUSTOMERS_SQL = """
+SELECT _id AS customer_id, first_name, last_name, contact FROM shop_customers
+"""
+
 ORDER_PAYMENTS_SQL = """
-SELECT orderId AS order_id,
-       CAST(SUM(CASE WHEN status = 'success' THEN amount END) AS BIGINT) AS amount
+SELECT orderId AS order_id, CAST(SUM(CASE WHEN status = 'success' THEN amount END) AS BIGINT) AS amount
 FROM card_payments GROUP BY orderId
 """
 
-FCT_ORDERS_FLAT_SQL = f"""
-WITH o AS ({STAGED_ORDERS_SQL}), p AS ({ORDER_PAYMENTS_SQL})
+FCT_ORDERS_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}), p AS ({ORDER_PAYMENTS_SQL})
 SELECT o.order_id, o.customer_id, o.order_date, CAST(COALESCE(p.amount, 0) AS BIGINT) AS amount,
-       len(o.productsList) AS line_count, o.order_status
+       o.productsList, o.order_status
 FROM o LEFT JOIN p ON o.order_id = p.order_id
 """
 
 CUSTOMER_ORDERS_SQL = f"""
-WITH f AS ({FCT_ORDERS_FLAT_SQL})
+WITH f AS ({FCT_ORDERS_SQL})
 SELECT customer_id, MIN(order_date) AS first_order_date, MAX(order_date) AS most_recent_order_date,
        COUNT(order_id) AS number_of_orders, CAST(SUM(amount) AS BIGINT) AS lifetime_value
 FROM f GROUP BY customer_id
@@ -179,10 +204,10 @@ FROM shop_customers c LEFT JOIN r ON c._id = r.customer_id
 
 CONTACT_LOOKUP_SQL = """
 SELECT _id,
-       CASE WHEN len(list_filter(contact, x -> x.type = 'email')) = 1
-            THEN list_filter(contact, x -> x.type = 'email')[1].value END AS email,
-       CASE WHEN len(list_filter(contact, x -> x.type = 'phone')) = 1
-            THEN list_filter(contact, x -> x.type = 'phone')[1].value END AS phone
+       CASE WHEN len(list_filter(contact, lambda x: x.type = 'email')) = 1
+            THEN list_filter(contact, lambda x: x.type = 'email')[1].value END AS email,
+       CASE WHEN len(list_filter(contact, lambda x: x.type = 'phone')) = 1
+            THEN list_filter(contact, lambda x: x.type = 'phone')[1].value END AS phone
 FROM shop_customers
 """
 
@@ -193,25 +218,31 @@ SELECT c._id AS customer_id, c.email, c.phone,
 FROM c LEFT JOIN r ON c._id = r.customer_id
 """
 
-STAGED_PAYMENTS_SQL = """
-SELECT _id AS payment_id, orderId AS order_id, paymentMethod AS payment_method, status AS payment_status, amount,
-       try_strptime("date"."$date", ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%gZ']) AS payment_date
-FROM card_payments
+ORDER_LINES_SQL = """
+WITH l AS (SELECT _id, productsList, generate_subscripts(productsList, 1) AS i FROM shop_orders)
+SELECT _id AS order_id, CAST(i AS INTEGER) AS line_no, productsList[i].productId AS product_id,
+       productsList[i].product AS product, productsList[i].quantity AS quantity,
+       TRY_CAST(productsList[i].totalPrice."$numberDecimal" AS DECIMAL(38, 3)) AS line_total
+FROM l
 """
 
-STAGED_PRODUCTS_SQL = """
-SELECT _id AS product_id, name AS product_name, TRY_CAST(price."$numberDecimal" AS DECIMAL(38,3)) AS price_euro,
-       quantity, manufacturer AS vendor
-FROM shop_products
+EXTENDED_JSON_DECODE_SQL = f"""
+SELECT _id, customerId, totalPrice, try_strptime("date"."$date", {ISO_FORMATS_SQL}) AS "date",
+       {DECODED_LINES_SQL} AS productsList, status, _etl_loaded_at
+FROM shop_orders
 """
 
-STAGED_CUSTOMERS_SQL = """
-SELECT _id AS customer_id, first_name, last_name, contact FROM shop_customers
+NESTED_TO_JSON_SQL = """
+SELECT _id, CAST(to_json(productsList) AS VARCHAR) AS products_json FROM shop_orders
 """
 
-ORDER_LINES_SQL = """
-SELECT _id AS order_id, CAST(i AS INTEGER) AS line_no, productsList[i].productId AS product_id,
-       productsList[i].product AS product, productsList[i].quantity AS quantity,
-       TRY_CAST(productsList[i].totalPrice."$numberDecimal" AS DECIMAL(38,3)) AS line_total
-FROM shop_orders, range(1, len(productsList) + 1) t(i)
+COLLECTION_SCAN_SQL = """
+SELECT _id, name, description, TRY_CAST(price."$numberDecimal" AS DECIMAL(38, 3)) AS price, quantity, manufacturer,
+       _etl_loaded_at
+FROM shop_products
+"""
+
+PREVIEW_SQL = """
+SELECT _id AS order_id, customerId AS customer_id, status AS order_status
+FROM shop_orders ORDER BY _id ASC NULLS LAST LIMIT 5
 """

@@ -190,3 +190,109 @@ def check_suite(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
         return spark.createDataFrame([], "table_name string, column_name string, check string, failures bigint, status string")
     result = reduce(DataFrame.unionByName, parts)
     return result.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+
+# The declared tests over the exports and their staged renames (a staged column is its export column).
+_TESTED = """
+SELECT 'shop_customers' AS table_name, '_id' AS column_name, _id AS value FROM shop_customers
+UNION ALL SELECT 'shop_orders', '_id', _id FROM shop_orders
+UNION ALL SELECT 'shop_products', '_id', _id FROM shop_products
+UNION ALL SELECT 'stg_customers', 'customer_id', _id FROM shop_customers
+UNION ALL SELECT 'stg_orders', 'order_id', _id FROM shop_orders
+UNION ALL SELECT 'stg_products', 'product_id', _id FROM shop_products
+UNION ALL SELECT 'stg_payments', 'payment_id', _id FROM card_payments
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT table_name, column_name, value, COUNT(*) AS occurrences FROM ({_TESTED}) t
+WHERE value IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+_NOT_NULL = """
+SELECT 'shop_customers' AS table_name, '_id' AS column_name, COUNT(*) FILTER (WHERE _id IS NULL) AS null_rows FROM shop_customers
+UNION ALL SELECT 'shop_orders', '_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_products', '_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM shop_products
+UNION ALL SELECT 'card_payments', '_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM card_payments
+UNION ALL SELECT 'card_payments', 'orderId', COUNT(*) FILTER (WHERE orderId IS NULL) FROM card_payments
+UNION ALL SELECT 'card_payments', 'status', COUNT(*) FILTER (WHERE status IS NULL) FROM card_payments
+UNION ALL SELECT 'stg_customers', 'customer_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM shop_customers
+UNION ALL SELECT 'stg_orders', 'order_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM shop_orders
+UNION ALL SELECT 'stg_products', 'product_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM shop_products
+UNION ALL SELECT 'stg_payments', 'payment_id', COUNT(*) FILTER (WHERE _id IS NULL) FROM card_payments
+UNION ALL SELECT 'stg_payments', 'order_id', COUNT(*) FILTER (WHERE orderId IS NULL) FROM card_payments
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT table_name, column_name, CAST(null_rows AS BIGINT) AS null_rows,
+       CASE WHEN null_rows = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({_NOT_NULL}) t
+"""
+
+CHECK_RELATIONSHIPS_SQL = """
+SELECT o._id AS order_id, o.customerId AS customer_id FROM shop_orders o
+WHERE o.customerId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c._id = o.customerId)
+"""
+
+_ACCEPTED = """
+SELECT 'stg_orders' AS table_name, 'order_status' AS column_name, status AS value FROM shop_orders
+WHERE status IS NOT NULL AND status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+UNION ALL
+SELECT 'stg_payments', 'payment_status', status FROM card_payments
+WHERE status IS NOT NULL AND status NOT IN ('success', 'failed')
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT table_name, column_name, value, COUNT(*) AS occurrences FROM ({_ACCEPTED}) t GROUP BY ALL
+"""
+
+_NEWEST_STAMPS = """
+SELECT 'shop_customers' AS table_name, '_etl_loaded_at' AS loaded_at_column, MAX(_etl_loaded_at) AS newest FROM shop_customers
+UNION ALL SELECT 'shop_orders', '_etl_loaded_at', MAX(_etl_loaded_at) FROM shop_orders
+UNION ALL SELECT 'shop_products', '_etl_loaded_at', MAX(_etl_loaded_at) FROM shop_products
+UNION ALL SELECT 'card_payments', '_batched_at', MAX(_batched_at) FROM card_payments
+"""
+
+_GRADE = """
+CASE WHEN newest IS NULL OR as_of - newest > INTERVAL 24 HOUR THEN 'error'
+     WHEN as_of - newest > INTERVAL 12 HOUR THEN 'warn' ELSE 'pass' END
+"""
+
+CHECK_FRESHNESS_SQL = f"""
+WITH n AS ({_NEWEST_STAMPS}),
+a AS (SELECT unnest([TIMESTAMPTZ '2024-07-01 00:00:00+00', TIMESTAMPTZ '2024-07-01 18:00:00+00',
+                     TIMESTAMPTZ '2024-07-02 06:00:00+00']) AS as_of)
+SELECT table_name, loaded_at_column, timezone('UTC', as_of) AS as_of, timezone('UTC', newest) AS newest, {_GRADE} AS status
+FROM n, a
+"""
+
+_SUITE = f"""
+SELECT table_name, column_name, 'unique' AS "check",
+       COUNT(*) FILTER (WHERE occurrences > 1) AS failures
+FROM (SELECT table_name, column_name, value, COUNT(*) AS occurrences FROM ({_TESTED}) t
+      WHERE value IS NOT NULL GROUP BY ALL) u
+GROUP BY table_name, column_name
+UNION ALL SELECT table_name, column_name, 'not_null', null_rows FROM ({_NOT_NULL}) nn
+UNION ALL SELECT 'stg_orders', 'customer_id', 'relationships', COUNT(*) FROM ({CHECK_RELATIONSHIPS_SQL}) r
+UNION ALL SELECT * FROM (VALUES ('stg_orders', 'order_status', 'accepted_values'),
+                               ('stg_payments', 'payment_status', 'accepted_values')) v(table_name, column_name, "check")
+          CROSS JOIN LATERAL (SELECT COUNT(DISTINCT value) AS failures FROM ({_ACCEPTED}) a
+                              WHERE a.table_name = v.table_name)
+"""
+
+CHECK_SUITE_SQL = f"""
+SELECT table_name, column_name, "check", CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({_SUITE}) s
+UNION ALL
+SELECT table_name, loaded_at_column, 'freshness', CAST(0 AS BIGINT),
+       {_GRADE.replace('as_of', "TIMESTAMPTZ '2024-07-01 00:00:00+00'")}
+FROM ({_NEWEST_STAMPS}) n
+"""
+
+CONTACT_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_customers),
+e AS (SELECT _id, unnest(contact) AS c FROM d)
+SELECT _id AS customer_id, c.type AS contact_type, COUNT(*) AS entries FROM e
+WHERE c.type IN ('email', 'phone') GROUP BY ALL HAVING COUNT(*) > 1
+"""

@@ -61,3 +61,19 @@ def build_layers(
         for layer, ns, name in written
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB dialect) for the load report: stage and silver copy each export row for row,
+# the fact has one row per staged order and the dimension one per staged customer.
+BUILD_LAYERS_SQL = """
+SELECT 'stage' AS layer, 'shop_customers' AS table_name, COUNT(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'stage', 'shop_products', COUNT(*) FROM shop_products
+UNION ALL SELECT 'stage', 'shop_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'stage', 'card_payments', COUNT(*) FROM card_payments
+UNION ALL SELECT 'silver', 'stg_customers', COUNT(*) FROM shop_customers
+UNION ALL SELECT 'silver', 'stg_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'silver', 'stg_products', COUNT(*) FROM shop_products
+UNION ALL SELECT 'silver', 'stg_payments', COUNT(*) FROM card_payments
+UNION ALL SELECT 'gold', 'fct_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'gold', 'dim_customers', COUNT(*) FROM shop_customers
+"""
