@@ -105,8 +105,15 @@ def drop_tombstones(changes: DataFrame) -> DataFrame:
 
 
 def distinct_positions(changes: DataFrame) -> DataFrame:
-    """One row per log position: a replayed record is delivered again at the same position."""
-    return changes.dropDuplicates(POSITION)
+    """One row per log position.
+
+    A replay delivers the same record again at the same position, as an exact
+    copy, so removing duplicate rows is the same as keeping one row per
+    position.  Grouping on every column plans a hash aggregate with no
+    value buffers, where ``dropDuplicates(position)`` would need a sort-based
+    aggregate over the full records.  Project to the needed columns first.
+    """
+    return changes.distinct()
 
 
 def topic_filter(changes: DataFrame, pattern: str) -> DataFrame:
@@ -258,16 +265,22 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str] | None = Non
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def keyed_changes(changes: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
-    """Non-tombstone records of ``topics``, one per position, with envelope columns and ``key_id``."""
+def keyed_changes(changes: DataFrame, topics: tuple[str, ...] | None = None, dedupe: bool = True) -> DataFrame:
+    """Non-tombstone records of ``topics`` with envelope columns and ``key_id``.
+
+    With ``dedupe`` each position appears once.  Newest-per-key results do not
+    need it (a replay ties with its identical original), which saves a shuffle.
+    """
     base = changes if topics is None else changes.where(F.col("topic").isin(*topics))
-    base = distinct_positions(drop_tombstones(base))
+    base = drop_tombstones(base).select(*RECORD_COLUMNS)
+    if dedupe:
+        base = distinct_positions(base)
     return with_envelope(base).withColumn("key_id", key_id(F.col("key"))).where(F.col("op").isin(*CHANGE_OPS))
 
 
 def latest_changes(changes: DataFrame, topics: tuple[str, ...] = LISTED_TOPICS) -> DataFrame:
     """Per (topic, key) the newest change, delete markers included."""
-    newest = latest_per_key(keyed_changes(changes, topics), ["topic", "key_id"])
+    newest = latest_per_key(keyed_changes(changes, topics, dedupe=False), ["topic", "key_id"])
     return newest.select("topic", "key_id", "op", F.col("ts_ms").alias("source_ts_ms"), "offset")
 
 
@@ -306,7 +319,7 @@ def mirror_rows(newest: DataFrame, spec: MirrorSpec, extra_fields: tuple[str, ..
 
 def mirror_state(changes: DataFrame, spec: MirrorSpec, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Newest row per key of ``spec``'s topic, delete markers kept and flagged."""
-    keyed = keyed_changes(changes, (spec.topic,))
+    keyed = keyed_changes(changes, (spec.topic,), dedupe=False)
     newest = latest_per_key(keyed, ["key_id"])
     return mirror_rows(newest, spec, extra_fields)
 
@@ -357,7 +370,7 @@ def payload_fields(changes: DataFrame) -> DataFrame:
 
 def discover_fields(changes: DataFrame) -> DataFrame:
     """Per topic and payload field: the first offset carrying it and how many records do."""
-    fields = payload_fields(distinct_positions(changes))
+    fields = payload_fields(distinct_positions(drop_tombstones(changes).select(*RECORD_COLUMNS)))
     return fields.groupBy("topic", "field").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("records")
     )

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.envelope import POSITION, mirror_name, with_envelope
+from lakeloom.functions.envelope import POSITION, RECORD_COLUMNS, mirror_name, with_envelope
 from lakeloom.operators.cdc import LISTED_TOPICS, distinct_positions, drop_tombstones
 from lakeloom.operators.prefix import DEFAULT_BUCKET, max_before
 from lakeloom.operators.quality import ERROR_AFTER, WARN_AFTER, freshness_status, utc
@@ -33,7 +33,7 @@ def utc_day(ts: Column) -> Column:
 
 def clean_changes(changes: DataFrame) -> DataFrame:
     """Non-tombstone records, each position once, with envelope columns."""
-    return with_envelope(distinct_positions(drop_tombstones(changes)))
+    return with_envelope(distinct_positions(drop_tombstones(changes).select(*RECORD_COLUMNS)))
 
 
 def replayed_records(changes: DataFrame) -> DataFrame:
