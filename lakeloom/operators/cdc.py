@@ -278,6 +278,18 @@ def keyed_changes(changes: DataFrame, topics: tuple[str, ...] | None = None, ded
     return with_envelope(base).withColumn("key_id", key_id(F.col("key"))).where(F.col("op").isin(*CHANGE_OPS))
 
 
+def change_events(changes: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
+    """Narrow, deduplicated change events: position, key, ``key_id``, op, source time and arrival time.
+
+    The envelope fields are extracted before removing replays, so the
+    deduplicating shuffle moves a few small columns instead of whole records.
+    """
+    base = changes if topics is None else changes.where(F.col("topic").isin(*topics))
+    parsed = with_envelope(drop_tombstones(base).select(*RECORD_COLUMNS))
+    narrow = parsed.select("topic", "partition", "offset", "key", "op", "ts_ms", "ts").distinct()
+    return narrow.withColumn("key_id", key_id(F.col("key"))).where(F.col("op").isin(*CHANGE_OPS))
+
+
 def latest_changes(changes: DataFrame, topics: tuple[str, ...] = LISTED_TOPICS) -> DataFrame:
     """Per (topic, key) the newest change, delete markers included."""
     newest = latest_per_key(keyed_changes(changes, topics, dedupe=False), ["topic", "key_id"])
@@ -370,7 +382,8 @@ def payload_fields(changes: DataFrame) -> DataFrame:
 
 def discover_fields(changes: DataFrame) -> DataFrame:
     """Per topic and payload field: the first offset carrying it and how many records do."""
-    fields = payload_fields(distinct_positions(drop_tombstones(changes).select(*RECORD_COLUMNS)))
+    # a replay yields the same (position, field) rows, so removing duplicates counts each record once
+    fields = payload_fields(changes).distinct()
     return fields.groupBy("topic", "field").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("records")
     )

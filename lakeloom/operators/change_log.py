@@ -31,9 +31,13 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MS_PER_DAY * 1000)).cast("int"))
 
 
-def clean_changes(changes: DataFrame) -> DataFrame:
-    """Non-tombstone records, each position once, with envelope columns."""
-    return with_envelope(distinct_positions(drop_tombstones(changes).select(*RECORD_COLUMNS)))
+def clean_changes(changes: DataFrame, *fields: str) -> DataFrame:
+    """Non-tombstone records, each position once, with the requested envelope columns.
+
+    Only ``fields`` travel through the deduplicating shuffle, not whole records.
+    """
+    parsed = with_envelope(drop_tombstones(changes).select(*RECORD_COLUMNS))
+    return distinct_positions(parsed.select(*POSITION, *fields))
 
 
 def replayed_records(changes: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def late_change_report(changes: DataFrame, bucket_width: int = DEFAULT_BUCKET) -
     a larger source time.  The running maximum is computed per bucket of
     offsets, so a key with a large share of the log is split across tasks.
     """
-    clean = clean_changes(changes).select("topic", "key", "offset", "ts_ms")
+    clean = clean_changes(changes, "key", "ts_ms")
     flagged = max_before(clean, ["topic", "key"], "offset", "ts_ms", "_newer_before", bucket_width)
     return flagged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
@@ -62,7 +66,7 @@ def late_change_report(changes: DataFrame, bucket_width: int = DEFAULT_BUCKET) -
 
 def change_activity_daily(changes: DataFrame) -> DataFrame:
     """Changes per topic, UTC source day and operation."""
-    clean = clean_changes(changes)
+    clean = clean_changes(changes, "ts_ms", "op")
     return clean.groupBy("topic", utc_day_of_millis(F.col("ts_ms")).alias("day"), "op").agg(
         F.count(F.lit(1)).alias("changes")
     )
@@ -70,7 +74,7 @@ def change_activity_daily(changes: DataFrame) -> DataFrame:
 
 def busiest_keys(changes: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most-changed keys per topic; ties go to the smaller key text (binary order)."""
-    counts = clean_changes(changes).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("changes"))
+    counts = clean_changes(changes, "key").groupBy("topic", "key").agg(F.count(F.lit(1)).alias("changes"))
     w = Window.partitionBy("topic").orderBy(F.col("changes").desc(), F.col("key").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("topic", "key", "changes", F.col("rank").cast("int").alias("rank"))
@@ -78,7 +82,7 @@ def busiest_keys(changes: DataFrame, k: int = 3) -> DataFrame:
 
 def capture_latency_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 of arrival lag (log time minus source time) per topic."""
-    clean = clean_changes(changes).where(F.col("op").isin("c", "u", "d"))
+    clean = clean_changes(changes, "op", "ts_ms", "ts").where(F.col("op").isin("c", "u", "d"))
     lag = (F.unix_millis("ts") - F.col("ts_ms")).alias("lag_ms")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return clean.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(

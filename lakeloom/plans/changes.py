@@ -152,20 +152,20 @@ def route_to_tables(spark: SparkSession, data_dir: str, namespace: str = "cdc")
 # ---------------------------------------------------------------- history
 
 
-def mirror_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.history(changes(spark, data_dir))
+def mirror_history(spark: SparkSession, data_dir: str, images: bool = True) -> DataFrame:
+    return history.history(changes(spark, data_dir), images=images)
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.snapshot_summary(mirror_history(spark, data_dir))
+    return history.snapshot_summary(mirror_history(spark, data_dir, images=False))
 
 
 def version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.version_lineage(mirror_history(spark, data_dir))
+    return history.version_lineage(mirror_history(spark, data_dir, images=False))
 
 
 def live_keys_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.live_keys_per_version(mirror_history(spark, data_dir))
+    return history.live_keys_per_version(mirror_history(spark, data_dir, images=False))
 
 
 def shipments_history(spark: SparkSession, data_dir: str) -> DataFrame:
