@@ -119,6 +119,34 @@ def contact_conflicts(customers: DataFrame, types: tuple[str, ...] = ("email", "
     )
 
 
+def payment_orphans(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Staged payments whose non-NULL order id matches no staged order.
+
+    ``fct_orders`` drops these silently; listing them makes the loss visible.
+    """
+    orphans = check_relationships(payments, "order_id", orders.select(F.col("order_id").alias("_oid")), "_oid")
+    return orphans.select("payment_id", "order_id", "payment_status", "amount")
+
+
+def order_total_check(orders: DataFrame) -> DataFrame:
+    """Distinct orders whose exported whole-unit total differs from the truncated sum of line totals.
+
+    Line totals are summed with a higher-order ``aggregate`` inside each row, so
+    no explode and no shuffle is needed before the final de-duplication.
+    Orders with a NULL total or without lines are not judged.
+    """
+    zero = F.lit(0).cast("decimal(38,3)")
+    lines_total = F.aggregate(
+        "productsList", zero, lambda acc, x: acc + F.coalesce(x["totalPrice"], zero)
+    ).cast("decimal(38,3)")
+    judged = orders.where(F.col("totalPrice").isNotNull() & (F.size("productsList") > 0))
+    return (
+        judged.select("order_id", F.col("totalPrice").alias("total_price"), lines_total.alias("lines_total"))
+        .where(F.floor("lines_total").cast("bigint") != F.col("total_price"))
+        .distinct()
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """One declared test: ``check`` is unique, not_null, relationships or accepted_values."""
@@ -296,3 +324,17 @@ e AS (SELECT _id, unnest(contact) AS c FROM d)
 SELECT _id AS customer_id, c.type AS contact_type, COUNT(*) AS entries FROM e
 WHERE c.type IN ('email', 'phone') GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+PAYMENT_ORPHANS_SQL = """
+SELECT p._id AS payment_id, p.orderId AS order_id, p.status AS payment_status, p.amount FROM card_payments p
+WHERE p.orderId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o._id = p.orderId)
+"""
+
+ORDER_TOTAL_CHECK_SQL = """
+WITH t AS (
+  SELECT _id AS order_id, totalPrice AS total_price,
+         CAST(list_sum(list_transform(productsList, lambda x:
+             COALESCE(TRY_CAST(x.totalPrice."$numberDecimal" AS DECIMAL(38, 3)), 0))) AS DECIMAL(38, 3)) AS lines_total
+  FROM shop_orders WHERE totalPrice IS NOT NULL AND len(productsList) > 0)
+SELECT DISTINCT order_id, total_price, lines_total FROM t WHERE CAST(floor(lines_total) AS BIGINT) <> total_price
+"""

@@ -106,6 +106,14 @@ def contact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.contact_conflicts(read(spark, data_dir, "shop_customers"))
 
 
+def payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payment_orphans(stg_payments(spark, data_dir), stg_orders(spark, data_dir))
+
+
+def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_total_check(stg_orders(spark, data_dir))
+
+
 # ---------------------------------------------------------------- declared tests
 
 UNIQUE_TESTS = (
