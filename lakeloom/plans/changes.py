@@ -152,8 +152,8 @@ def route_to_tables(spark: SparkSession, data_dir: str, namespace: str = "cdc")
 # ---------------------------------------------------------------- history
 
 
-def mirror_history(spark: SparkSession, data_dir: str, images: bool = True) -> DataFrame:
-    return history.history(changes(spark, data_dir), images=images)
+def mirror_history(spark: SparkSession, data_dir: str, images: bool = True, dedupe: bool = True) -> DataFrame:
+    return history.history(changes(spark, data_dir), images=images, dedupe=dedupe)
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,8 @@ def live_keys_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipments_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.history(changes(spark, data_dir), (cdc.SHIPMENTS.topic,))
+    """Shipment history for as-of reads; replays need not be removed for newest-per-key results."""
+    return history.history(changes(spark, data_dir), (cdc.SHIPMENTS.topic,), dedupe=False)
 
 
 def table_as_of(spark: SparkSession, data_dir: str, version: date = AS_OF_VERSION) -> DataFrame:
@@ -189,12 +190,13 @@ def version_diff(spark: SparkSession, data_dir: str, first: date = AS_OF_VERSION
 
 def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each mirror's history into its live rows at a new location and report the replace."""
-    hist = mirror_history(spark, data_dir)
     dest = run_folder(spark, "compact", f"{warehouse_root(spark)}/compacted")
-    live = history.compact(hist)
-    live.repartition("table_name").write.partitionBy("table_name").parquet(dest)
+    live = history.compact(mirror_history(spark, data_dir, dedupe=False))
+    live.write.partitionBy("table_name").parquet(dest)
     after = spark.read.parquet(dest).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_after"))
-    before = hist.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_before"))
+    before = mirror_history(spark, data_dir, images=False).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_before")
+    )
     return before.join(after, "table_name", "left").select(
         "table_name",
         F.lit("replace").alias("operation"),
