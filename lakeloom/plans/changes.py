@@ -12,7 +12,7 @@ from lakeloom.functions.extended_json import epoch_millis_to_timestamp as to_tim
 from lakeloom.operators import cdc, change_log, history
 from lakeloom.plans.io import read
 from lakeloom.session import run_folder, warehouse_root
-from lakeloom.sources.tables import ensure_namespace, quote
+from lakeloom.sources import tables
 
 # Instant at which mirror freshness is graded.
 MIRROR_AS_OF = datetime(2024, 7, 1, 6, 0, tzinfo=timezone.utc)
@@ -135,18 +135,9 @@ def cdc_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_to_tables(spark: SparkSession, data_dir: str, namespace: str = "cdc") -> DataFrame:
     """Write each listed topic's records to its own table, in one partitioned write."""
     root = run_folder(spark, "routes", f"{warehouse_root(spark)}/{namespace}")
-    routed = cdc.route_names(cdc.distinct_positions(cdc.drop_tombstones(changes(spark, data_dir).where(F.col("topic").isin(*cdc.LISTED_TOPICS)))))
-    routed.write.mode("overwrite").partitionBy("target_table").parquet(root)
-    written = spark.read.parquet(root)
-    counts = written.groupBy("target_table").agg(F.count(F.lit(1)).alias("records"))
-    ensure_namespace(spark, namespace)
-    for row in counts.select("target_table").collect():
-        name = row["target_table"]
-        spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
-        spark.sql(
-            f"CREATE TABLE {quote(namespace)}.{quote(name)} USING parquet LOCATION '{root}/target_table={name}'"
-        )
-    return counts
+    listed = changes(spark, data_dir).where(F.col("topic").isin(*cdc.LISTED_TOPICS))
+    routed = cdc.route_names(cdc.distinct_positions(cdc.drop_tombstones(listed)))
+    return tables.route_to_tables(routed, root, namespace)
 
 
 # ---------------------------------------------------------------- history
@@ -192,7 +183,7 @@ def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each mirror's history into its live rows at a new location and report the replace."""
     dest = run_folder(spark, "compact", f"{warehouse_root(spark)}/compacted")
     live = history.compact(mirror_history(spark, data_dir, dedupe=False))
-    live.write.partitionBy("table_name").parquet(dest)
+    history.write_compacted(live, dest, ["table_name", "key_id"])
     after = spark.read.parquet(dest).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_after"))
     before = mirror_history(spark, data_dir, images=False).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_before")

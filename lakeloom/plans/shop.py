@@ -13,6 +13,7 @@ from lakeloom.functions.nested import nested_to_json as to_json_text
 from lakeloom.operators import models, quality
 from lakeloom.operators.quality import Rule
 from lakeloom.plans.io import read
+from lakeloom.sources.tables import preview as show_first
 
 # Instants at which export freshness is graded.
 FRESHNESS_AS_OF = (
@@ -99,7 +100,7 @@ def collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` staged orders by order id (NULLs last): a top-n, so the limit is the feature."""
     orders = stg_orders(spark, data_dir).select("order_id", "customer_id", "order_status")
-    return orders.orderBy(F.col("order_id").asc_nulls_last()).limit(n)
+    return show_first(orders, n, ["order_id"])
 
 
 def contact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,76 @@ def multi_file_load(spark: SparkSession, exports: dict[str, DataFrame], namespac
     }
 
 
+def load_json_exports(
+    spark: SparkSession, paths: list[str], namespace: str, root: str, stamp_column: str | None = None
+) -> dict[str, DataFrame]:
+    """Load each JSON-lines export into ``namespace.<file stem>``, optionally stamping the load time.
+
+    Schemas are inferred and replaced on every load, as a full refresh does.
+    """
+    exports = {}
+    for path in paths:
+        df = spark.read.json(path)
+        if stamp_column:
+            df = df.withColumn(stamp_column, F.current_timestamp())
+        exports[export_name(path)] = df
+    return multi_file_load(spark, exports, namespace, root)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows; with ``order_by`` the first ``n`` in that order (NULLs last), so the result is stable."""
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+    return df.limit(n)
+
+
+def route_to_tables(changes: DataFrame, root: str, namespace: str, name_column: str = "target_table") -> DataFrame:
+    """Write each group of ``changes`` (by ``name_column``) to its own table in one partitioned write.
+
+    Tables are registered on first use at ``root/<name_column>=<name>``.
+    Returns records per table, read back from what was written.
+    """
+    spark = changes.sparkSession
+    changes.write.mode("overwrite").partitionBy(name_column).parquet(root)
+    counts = spark.read.parquet(root).groupBy(name_column).agg(F.count(F.lit(1)).alias("records"))
+    ensure_namespace(spark, namespace)
+    # one row per target table: a short list of names
+    for row in counts.select(name_column).collect():
+        name = row[name_column]
+        spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
+        spark.sql(f"CREATE TABLE {quote(namespace)}.{quote(name)} USING parquet LOCATION '{root}/{name_column}={name}'")
+    return counts
+
+
+def storage_listing(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Files below ``path`` with size and modification time; file contents are never read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path).select(
+        F.col("path").alias("file_path"),
+        F.col("length").alias("file_size_in_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def parquet_file_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Data files of a Parquet table with their record counts and sizes, from file metadata columns.
+
+    Files without rows do not appear, since the count comes from the rows.
+    """
+    df = spark.read.parquet(path)
+    return df.groupBy(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size_in_bytes")
+    ).agg(F.count(F.lit(1)).alias("record_count")).select(
+        F.lit(0).cast("int").alias("content"),
+        "file_path",
+        F.lit("PARQUET").alias("file_format"),
+        "record_count",
+        "file_size_in_bytes",
+    )
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per top-level column: type, row count and non-NULL count, from one aggregate over ``df``."""
     fields = df.schema.fields
