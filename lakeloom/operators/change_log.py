@@ -104,7 +104,8 @@ def approx_keys_per_topic(changes: DataFrame, rsd: float = 0.01, exact_below: in
     est = changes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("approx_keys")
     )
-    small = est.where(F.col("approx_keys") < exact_below).select("topic")
+    # one row per topic at most: a broadcast of bounded size, so the log is never shuffled by topic
+    small = F.broadcast(est.where(F.col("approx_keys") < exact_below).select("topic"))
     exact = (
         changes.join(small, "topic", "left_semi")
         .groupBy("topic")
