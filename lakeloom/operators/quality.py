@@ -162,8 +162,8 @@ class Rule:
 def check_suite(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """Run declared tests and report ``(table_name, column_name, check, failures, status)``.
 
-    Not-null tests and accepted-value tests of one table share one aggregate, so
-    each table is scanned once for them; uniqueness and relationships add one
+    Not-null and accepted-value tests of one table share one aggregate, so each
+    table is scanned once for them; uniqueness and relationships add one
     aggregation or anti join per test.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -173,41 +173,41 @@ def check_suite(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
         by_table.setdefault(rule.table, []).append(rule)
     for table, table_rules in by_table.items():
         df = tables[table]
-        simple = [r for r in table_rules if r.check == "not_null"]
-        if simple:
-            agg = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"n{i}") for i, r in enumerate(simple)])
-            parts.append(
-                agg.select(
-                    F.explode(
-                        F.array(
-                            *[
-                                F.struct(
-                                    F.lit(table).alias("table_name"),
-                                    F.lit(r.column).alias("column_name"),
-                                    F.lit(r.check).alias("check"),
-                                    F.col(f"n{i}").cast("bigint").alias("failures"),
-                                )
-                                for i, r in enumerate(simple)
-                            ]
-                        )
-                    ).alias("t")
-                ).select("t.*")
+        # not-null and accepted-value tests of one table share a single aggregate
+        shared = [r for r in table_rules if r.check in ("not_null", "accepted_values")]
+        if shared:
+            measures = []
+            for i, r in enumerate(shared):
+                col = F.col(r.column)
+                if r.check == "not_null":
+                    measures.append(F.count_if(col.isNull()).alias(f"m{i}"))
+                else:
+                    outside = F.when(col.isNotNull() & ~col.isin(*r.values), col)
+                    measures.append(F.count_distinct(outside).alias(f"m{i}"))
+            agg = df.agg(*measures)
+            rows = F.array(
+                *[
+                    F.struct(
+                        F.lit(table).alias("table_name"),
+                        F.lit(r.column).alias("column_name"),
+                        F.lit(r.check).alias("check"),
+                        F.col(f"m{i}").cast("bigint").alias("failures"),
+                    )
+                    for i, r in enumerate(shared)
+                ]
             )
+            parts.append(agg.select(F.explode(rows).alias("t")).select("t.*"))
         for r in table_rules:
+            if r.check in ("not_null", "accepted_values"):
+                continue
             if r.check == "unique":
-                dupes = check_unique(df, r.column, table).agg(F.count(F.lit(1)).alias("failures"))
-            elif r.check == "accepted_values":
-                dupes = check_accepted_values(df, r.column, r.values, table).agg(F.count(F.lit(1)).alias("failures"))
+                found = check_unique(df, r.column, table)
             elif r.check == "relationships":
-                dupes = check_relationships(df, r.column, tables[r.parent], r.parent_column).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
-            elif r.check == "not_null":
-                continue
+                found = check_relationships(df, r.column, tables[r.parent], r.parent_column)
             else:
                 raise ValueError(f"unknown check {r.check!r}")
             parts.append(
-                dupes.select(
+                found.agg(F.count(F.lit(1)).alias("failures")).select(
                     F.lit(table).alias("table_name"),
                     F.lit(r.column).alias("column_name"),
                     F.lit(r.check).alias("check"),
