@@ -120,11 +120,16 @@ def document_customers_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.mirror(changes(spark, data_dir), cdc.DOCUMENT_CUSTOMERS)
 
 
+# Column the suppliers source added mid-stream; it is part of the mirror even before any change carries it.
+SUPPLIER_ADDED_COLUMNS = ("email_address",)
+
+
 def schema_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers mirror; fields the source added later become trailing text columns."""
+    """Suppliers mirror; columns the source added later come last, as text, NULL where an image lacks them."""
     log = changes(spark, data_dir)
-    added = cdc.new_fields(log, cdc.SUPPLIERS)
-    return cdc.mirror(log, cdc.SUPPLIERS, tuple(added))
+    found = cdc.new_fields(log, cdc.SUPPLIERS)
+    added = SUPPLIER_ADDED_COLUMNS + tuple(f for f in found if f not in SUPPLIER_ADDED_COLUMNS)
+    return cdc.mirror(log, cdc.SUPPLIERS, added)
 
 
 def cdc_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,34 @@ def test_staged_columns(shop):
         "payment_id", "order_id", "payment_method", "payment_status", "amount", "payment_date",
     ]
     assert shop["orders"].where(F.col("order_status") == "Completed").count() == 1
+
+
+def test_sample_export_gives_documented_marts(spark):
+    # the four customers, three orders and four payments of the sample export (values as documented)
+    wrap = ("2024-08-28T00:00:00Z",)
+    customers = spark.createDataFrame(
+        [(1, "A", "B", [("email", "a@x"), ("phone", "1")]), (2, "C", "D", [("email", "c@x")]),
+         (3, "E", "F", [("email", "e@x")]), (4, "G", "H", [("email", "g@x")])],
+        CUSTOMER_SCHEMA,
+    )
+    lines = [(1, "p", ("1.0",), 1)]
+    orders = spark.createDataFrame(
+        [(1, 1, 3056, wrap, lines * 3, "completed"), (2, 3, 176, wrap, lines * 3, "completed"),
+         (3, 4, 15, wrap, lines, "return_pending")],
+        ORDER_SCHEMA,
+    )
+    payments = spark.createDataFrame(
+        [(1, 1, "card", "success", 3056, wrap), (2, 2, "card", "success", 176, wrap),
+         (3, 3, "card", "failed", 15, wrap), (4, 3, "card", "success", 15, wrap)],
+        PAYMENT_SCHEMA,
+    )
+    fct = models.fct_orders(models.stg_orders(orders), models.stg_payments(payments))
+    assert sorted((r["order_id"], r["customer_id"], r["amount"], len(r["productsList"]), r["order_status"]) for r in fct.collect()) == [
+        (1, 1, 3056, 3, "completed"), (2, 3, 176, 3, "completed"), (3, 4, 15, 1, "return_pending"),
+    ]
+    dim = models.dim_customers(models.stg_customers(customers), fct)
+    day = datetime(2024, 8, 28)
+    assert sorted(
+        (r["customer_id"], r["first_order_date"], r["most_recent_order_date"], r["number_of_orders"], r["lifetime_value"])
+        for r in dim.collect()
+    ) == [(1, day, day, 1, 3056), (2, None, None, 0, None), (3, day, day, 1, 176), (4, day, day, 1, 15)]
