@@ -507,16 +507,16 @@ QUALIFY row_number() OVER (PARTITION BY topic, key_id ORDER BY ts_ms DESC, "offs
 """
 
 DROP_TOMBSTONES_SQL = """
-SELECT topic, "partition", "offset", key, value, ts FROM change_log WHERE value IS NOT NULL
+SELECT topic, "partition", "offset", key, value, timezone('UTC', ts) AS ts FROM change_log WHERE value IS NOT NULL
 """
 
 TOPIC_FILTER_SQL = r"""
-SELECT topic, "partition", "offset", key, value, ts FROM change_log
+SELECT topic, "partition", "offset", key, value, timezone('UTC', ts) AS ts FROM change_log
 WHERE regexp_full_match(topic, 'pgsrc\.public\.(shipments|suppliers)|docsrc\.inventory\..*')
 """
 
 CAPTURE_FILTER_SQL = """
-SELECT topic, "partition", "offset", key, value, ts FROM change_log
+SELECT topic, "partition", "offset", key, value, timezone('UTC', ts) AS ts FROM change_log
 WHERE (CASE WHEN value->>'$.source.table' IS NOT NULL THEN (value->>'$.source.schema') || '.' || (value->>'$.source.table')
             WHEN value->>'$.source.collection' IS NOT NULL THEN (value->>'$.source.db') || '.' || (value->>'$.source.collection')
        END) IN ('public.shipments', 'public.suppliers', 'inventory.orders', 'inventory.products', 'inventory.customers')

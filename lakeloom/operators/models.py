@@ -228,7 +228,7 @@ FROM l
 
 EXTENDED_JSON_DECODE_SQL = f"""
 SELECT _id, customerId, totalPrice, try_strptime("date"."$date", {ISO_FORMATS_SQL}) AS "date",
-       {DECODED_LINES_SQL} AS productsList, status, _etl_loaded_at
+       {DECODED_LINES_SQL} AS productsList, status, timezone('UTC', _etl_loaded_at) AS _etl_loaded_at
 FROM shop_orders
 """
 
@@ -238,7 +238,7 @@ SELECT _id, CAST(to_json(productsList) AS VARCHAR) AS products_json FROM shop_or
 
 COLLECTION_SCAN_SQL = """
 SELECT _id, name, description, TRY_CAST(price."$numberDecimal" AS DECIMAL(38, 3)) AS price, quantity, manufacturer,
-       _etl_loaded_at
+       timezone('UTC', _etl_loaded_at) AS _etl_loaded_at
 FROM shop_products
 """
 
