@@ -410,7 +410,7 @@ def route_names(changes: DataFrame) -> DataFrame:
     return changes.withColumn("target_table", mirror_name(F.col("topic")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+# ---------------------------------------------------------------- cross-check SQL (DuckDB dialect), used by the tests
 
 # Non-tombstone records, one per position, with envelope fields and the key's value as bigint.
 CLEAN_CHANGES_SQL = r"""

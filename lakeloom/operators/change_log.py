@@ -138,7 +138,7 @@ def mirror_freshness(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+# ---------------------------------------------------------------- cross-check SQL (DuckDB dialect), used by the tests
 
 REPLAYED_RECORDS_SQL = """
 SELECT topic, "partition", "offset", COUNT(*) AS copies FROM change_log GROUP BY ALL HAVING COUNT(*) > 1

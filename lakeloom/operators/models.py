@@ -142,7 +142,7 @@ def customer_contact_mart(customers: DataFrame, fct: DataFrame) -> DataFrame:
     return dim.select("customer_id", "email", "phone", "number_of_orders", "lifetime_value")
 
 
-# Reference SQL (DuckDB dialect) over the raw exports, used by the tests.
+# Cross-check SQL (DuckDB dialect) over the raw exports, used by the tests.
 
 # ISO-8601 'Z' instants with whole seconds or fractional seconds.
 ISO_FORMATS_SQL = "['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%gZ']"

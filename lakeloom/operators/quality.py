@@ -220,7 +220,7 @@ def check_suite(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     return result.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect), used by the tests
+# ---------------------------------------------------------------- cross-check SQL (DuckDB dialect), used by the tests
 
 # The declared tests over the exports and their staged renames (a staged column is its export column).
 _TESTED = """

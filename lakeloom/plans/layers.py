@@ -63,7 +63,7 @@ def build_layers(
     return reduce(DataFrame.unionByName, counts)
 
 
-# Reference SQL (DuckDB dialect) for the load report: stage and silver copy each export row for row,
+# Cross-check SQL (DuckDB dialect) for the load report: stage and silver copy each export row for row,
 # the fact has one row per staged order and the dimension one per staged customer.
 BUILD_LAYERS_SQL = """
 SELECT 'stage' AS layer, 'shop_customers' AS table_name, COUNT(*) AS row_count FROM shop_customers

@@ -1,4 +1,4 @@
-"""Result comparison between Spark DataFrames and DuckDB reference SQL over the same Parquet files."""
+"""Result comparison between Spark DataFrames and DuckDB cross-check SQL over the same Parquet files."""
 
 from __future__ import annotations
 
