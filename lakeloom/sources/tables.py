@@ -7,6 +7,7 @@ write; nothing is appended.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,24 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace.strip())}{where}")
 
 
-def table_replace(df: DataFrame, table: str, path: str) -> DataFrame:
-    """Create ``table`` at ``path`` or replace its rows and schema with ``df``; returns the stored table."""
+def new_version_path(location: str) -> str:
+    """A fresh folder below ``location`` for one version of a table's data."""
+    return f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+
+
+def table_replace(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Create ``table`` or replace its rows and schema with ``df``; returns the stored table.
+
+    The rows go to a new version folder below ``location`` and the catalog
+    entry is pointed at it.  Nothing is deleted: earlier versions stay on
+    storage for the owner's retention policy, a reader of the old version is
+    never cut off, and ``df`` may itself read the table it replaces.
+    """
     spark = df.sparkSession
     namespace, _, _name = table.rpartition(".")
     if namespace:
         ensure_namespace(spark, namespace)
+    path = new_version_path(location)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(quote(table))
     return spark.table(quote(table))
 
@@ -79,11 +92,13 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
 def route_to_tables(changes: DataFrame, root: str, namespace: str, name_column: str = "target_table") -> DataFrame:
     """Write each group of ``changes`` (by ``name_column``) to its own table in one partitioned write.
 
-    Tables are registered on first use at ``root/<name_column>=<name>``.
-    Returns records per table, read back from what was written.
+    The write goes to a new version folder below ``root``; each table is
+    (re)registered at its ``<name_column>=<name>`` folder there.  Returns
+    records per table, read back from what was written.
     """
     spark = changes.sparkSession
-    changes.write.mode("overwrite").partitionBy(name_column).parquet(root)
+    root = new_version_path(root)
+    changes.write.partitionBy(name_column).parquet(root)
     counts = spark.read.parquet(root).groupBy(name_column).agg(F.count(F.lit(1)).alias("records"))
     ensure_namespace(spark, namespace)
     # one row per target table: a short list of names
