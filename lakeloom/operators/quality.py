@@ -50,10 +50,25 @@ def check_not_null(df: DataFrame, column: str, table_name: str) -> DataFrame:
     return df.where(F.col(column).isNull()).withColumn("_table_name", F.lit(table_name))
 
 
+# Largest set of orphan keys that is broadcast to the child rows; more keys take a shuffle join.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent value (repeats kept)."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    """Child rows whose non-NULL key matches no parent value (repeats kept).
+
+    Orphan keys are found on distinct keys first, so a key shared by a large
+    share of the child rows is one row in that join.  The child rows are then
+    matched to the orphan keys: by broadcast when a count shows the key set is
+    small, otherwise by a shuffle join that adaptive execution splits on skew.
+    """
+    key = F.col(column)
+    child_keys = child.select(key.alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    orphans = child_keys.join(parent_keys, "_key", "left_anti")
+    if orphans.count() <= BROADCAST_KEY_LIMIT:
+        orphans = F.broadcast(orphans)
+    return child.join(orphans, key == F.col("_key"), "left_semi")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: tuple[str, ...], table_name: str) -> DataFrame:
