@@ -134,6 +134,20 @@ def contact_conflicts(customers: DataFrame, types: tuple[str, ...] = ("email", "
     )
 
 
+def key_conflicts(df: DataFrame, key: str, table_name: str) -> DataFrame:
+    """Keys held by rows that differ in content: exact repeats count once, so only real conflicts show.
+
+    ``versions`` is the number of distinct rows sharing the key.
+    """
+    distinct_rows = df.where(F.col(key).isNotNull()).distinct()
+    return (
+        distinct_rows.groupBy(F.col(key).alias("key"))
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .where(F.col("versions") > 1)
+        .select(F.lit(table_name).alias("table_name"), "key", "versions")
+    )
+
+
 def payment_orphans(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Staged payments whose non-NULL order id matches no staged order.
 
@@ -353,3 +367,14 @@ WITH t AS (
   FROM shop_orders WHERE totalPrice IS NOT NULL AND len(productsList) > 0)
 SELECT DISTINCT order_id, total_price, lines_total FROM t WHERE CAST(floor(lines_total) AS BIGINT) <> total_price
 """
+
+KEY_CONFLICTS_SQL = """
+SELECT 'shop_customers' AS table_name, _id AS key, COUNT(*) AS versions
+FROM (SELECT DISTINCT * FROM shop_customers WHERE _id IS NOT NULL) GROUP BY _id HAVING COUNT(*) > 1
+UNION ALL SELECT 'shop_products', _id, COUNT(*)
+FROM (SELECT DISTINCT * FROM shop_products WHERE _id IS NOT NULL) GROUP BY _id HAVING COUNT(*) > 1
+UNION ALL SELECT 'shop_orders', _id, COUNT(*)
+FROM (SELECT DISTINCT * FROM shop_orders WHERE _id IS NOT NULL) GROUP BY _id HAVING COUNT(*) > 1
+UNION ALL SELECT 'card_payments', _id, COUNT(*)
+FROM (SELECT DISTINCT * FROM card_payments WHERE _id IS NOT NULL) GROUP BY _id HAVING COUNT(*) > 1
+"""

@@ -111,6 +111,15 @@ def payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payment_orphans(stg_payments(spark, data_dir), stg_orders(spark, data_dir))
 
 
+def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export keys that repeat with different content, per export."""
+    parts = [quality.key_conflicts(read(spark, data_dir, t), "_id", t) for t in LOAD_STAMPS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_total_check(stg_orders(spark, data_dir))
 
