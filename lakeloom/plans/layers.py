@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import models
+from lakeloom.session import in_parallel
 from lakeloom.sources.tables import multi_file_load, quote, table_replace
 
 DEFAULT_LAYERS = {"stage": "stage", "silver": "silver", "gold": "gold"}
@@ -25,7 +26,8 @@ def build_layers(
     """Write 4 stage, 4 silver and 2 gold tables in order and report each table's row count.
 
     Each step reads the previous layer's stored tables, as a scheduled refresh
-    would; every write replaces rows and schema.
+    would; every write replaces rows and schema.  Tables of one layer are
+    written side by side.
     """
     names = {k: layer_namespace(v) for k, v in {**DEFAULT_LAYERS, **(layers or {})}.items()}
     stage, silver, gold = names["stage"], names["silver"], names["gold"]
@@ -43,9 +45,10 @@ def build_layers(
         "stg_products": models.stg_products(t(stage, "shop_products")),
         "stg_payments": models.stg_payments(t(stage, "card_payments")),
     }
-    for name, df in silver_models.items():
-        table_replace(df, f"{silver}.{name}", f"{root}/{silver}/{name}")
-        written.append(("silver", silver, name))
+    in_parallel(
+        [lambda n=n, df=df: table_replace(df, f"{silver}.{n}", f"{root}/{silver}/{n}") for n, df in silver_models.items()]
+    )
+    written += [("silver", silver, name) for name in silver_models]
 
     fct = models.fct_orders(t(silver, "stg_orders"), t(silver, "stg_payments"))
     table_replace(fct, f"{gold}.fct_orders", f"{root}/{gold}/fct_orders")

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +57,17 @@ def run_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of a job, below ``base`` or the checkpoint root."""
     root = base or checkpoint_root(spark)
     return f"{root}/{job}/{uuid.uuid4().hex}"
+
+
+def in_parallel(tasks: list[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions from several driver threads; results keep the task order.
+
+    Spark schedules jobs from different threads side by side, so small
+    independent writes overlap instead of queueing.  The first failure is
+    raised after all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.session import in_parallel
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -61,9 +63,11 @@ def export_name(path: str) -> str:
 def multi_file_load(spark: SparkSession, exports: dict[str, DataFrame], namespace: str, root: str) -> dict[str, DataFrame]:
     """Store each export as ``namespace.<name>`` below ``root``, replacing earlier contents."""
     ensure_namespace(spark, namespace)
-    return {
-        name: table_replace(df, f"{namespace}.{name}", f"{root}/{namespace}/{name}") for name, df in exports.items()
-    }
+    names = list(exports)
+    stored = in_parallel(
+        [lambda n=n: table_replace(exports[n], f"{namespace}.{n}", f"{root}/{namespace}/{n}") for n in names]
+    )
+    return dict(zip(names, stored))
 
 
 def load_json_exports(
