@@ -77,11 +77,10 @@ def apply_document_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_millis_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = cdc.unwrap_document_change(
-        topic(spark, data_dir, cdc.DOCUMENT_ORDERS.topic), cdc.DOCUMENT_ORDERS.row_schema, ops=("r", "c", "u", "d")
-    )
-    with_after = rows.where(F.col("op").isin("r", "c"))
-    out = to_timestamp_column(with_after.withColumnRenamed("order_date", "order_date_ms"), "order_date_ms", "order_date")
+    orders = topic(spark, data_dir, cdc.DOCUMENT_ORDERS.topic)
+    with_after = orders.where(F.get_json_object("value", "$.after").isNotNull())
+    rows = cdc.unwrap_document_change(with_after, cdc.DOCUMENT_ORDERS.row_schema, ops=("r", "c"))
+    out = to_timestamp_column(rows.withColumnRenamed("order_date", "order_date_ms"), "order_date_ms", "order_date")
     return out.select("offset", "_id", "order_date_ms", "order_date")
 
 
