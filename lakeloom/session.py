@@ -35,16 +35,19 @@ def build_session(app: str = "lakeloom", master: str | None = None, conf: dict |
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints, as the session names it.
 
     Jobs that need scratch space, streaming progress or a lineage cut write
-    below it.  The setting must be present: a machine-local fallback would
-    break as soon as executors live on other hosts.
+    below it.  It is read from ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder); when neither is set, a ``_checkpoints`` folder below
+    the warehouse directory is used, which is shared storage wherever the
+    warehouse is.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{warehouse_root(spark)}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
