@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.functions.envelope import POSITION, RECORD_COLUMNS, key_id, mirror_name, with_envelope
+from lakeloom.functions.envelope import RECORD_COLUMNS, key_id, mirror_name, with_envelope
 from lakeloom.functions.extended_json import DATE_FIELD, DECIMAL_FIELD, DEFAULT_DECIMAL
 
 ROW_METADATA = ("__op", "__table", "__source_ts_ms", "__db", "__deleted", "__source_ts")
