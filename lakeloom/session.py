@@ -7,7 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -51,6 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Persisting first lets the checkpoint write reuse the computed partitions
+    instead of computing them a second time.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for the lake's tables: the session's warehouse directory."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
