@@ -63,3 +63,18 @@ def test_people_documents_quarantine(spark):
     assert classified["e.json"] == "no content" and classified["f.json"] == "not a JSON object"
     good = {r["file_name"]: r for r in json_files.documents_as(files, json_files.PEOPLE_SCHEMA, ("file_name",)).collect()}
     assert good["a.json"]["address"][0]["zip"] == "5200" and good["b.json"]["address"] is None
+
+
+def test_build_layers_rerun_gives_same_tables(spark, small_dir):
+    from lakeloom.plans.io import SHOP_EXPORTS, read
+    from lakeloom.plans.layers import build_layers
+
+    root = tempfile.mkdtemp(prefix="layers-")
+    exports = {n: read(spark, small_dir, n) for n in SHOP_EXPORTS}
+    layers = {"stage": " stage_t ", "silver": "silver_t", "gold": "gold_t"}  # names are trimmed
+    first = sorted(map(tuple, build_layers(spark, exports, root, layers).collect()))
+    dim_first = sorted(map(tuple, spark.table("gold_t.dim_customers").collect()))
+    second = sorted(map(tuple, build_layers(spark, exports, root, layers).collect()))
+    assert first == second and len(first) == 10
+    assert sorted(map(tuple, spark.table("gold_t.dim_customers").collect())) == dim_first
+    assert spark.table("stage_t.shop_orders").count() == exports["shop_orders"].count()
