@@ -142,6 +142,22 @@ def parquet_file_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def parquet_partition_stats(spark: SparkSession, path: str, by: list[str]) -> DataFrame:
+    """Rows, files and bytes per partition value of a partitioned Parquet table.
+
+    Rows are counted per file first, so each file's size is added once.
+    """
+    df = spark.read.parquet(path)
+    per_file = df.groupBy(
+        *by, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_file.groupBy(*by).agg(
+        F.sum("_rows").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_size").cast("bigint").alias("bytes"),
+    )
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per top-level column: type, row count and non-NULL count, from one aggregate over ``df``."""
     fields = df.schema.fields

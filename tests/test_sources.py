@@ -78,3 +78,14 @@ def test_build_layers_rerun_gives_same_tables(spark, small_dir):
     assert first == second and len(first) == 10
     assert sorted(map(tuple, spark.table("gold_t.dim_customers").collect())) == dim_first
     assert spark.table("stage_t.shop_orders").count() == exports["shop_orders"].count()
+
+
+def test_parquet_partition_stats(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    df = spark.range(90).select((F.col("id") % 3).alias("day"), "id")
+    df.repartition(2).write.partitionBy("day").parquet(f"{root}/t")
+    stats = {r["day"]: r for r in tables.parquet_partition_stats(spark, f"{root}/t", ["day"]).collect()}
+    assert sorted(stats) == [0, 1, 2]
+    assert all(r["records"] == 30 and r["files"] >= 1 and r["bytes"] > 0 for r in stats.values())
+    listed = tables.storage_listing(spark, f"{root}/t", "*.parquet")
+    assert sum(r["files"] for r in stats.values()) == listed.count()
