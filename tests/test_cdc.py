@@ -139,3 +139,12 @@ def test_latest_per_key_plans_a_partial_limit_before_the_shuffle(spark):
     keyed = cdc.keyed_changes(shipment_log(spark), (SHIP,))
     plan = cdc.latest_per_key(keyed, ["key_id"])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_rename_key_keeps_json_types_and_other_fields(spark):
+    from lakeloom.functions.envelope import RECORD_SCHEMA
+
+    # made-up keys: text id, numeric id with another field, and a key without id
+    rows = [(ORD, 0, i, k, None, None) for i, k in enumerate(['{"id":"7"}', '{"id":8,"shard":"a"}', '{"other":1}'])]
+    out = [r["key"] for r in cdc.rename_key_field(spark.createDataFrame(rows, RECORD_SCHEMA)).orderBy("offset").collect()]
+    assert out == ['{"_id":"7"}', '{"_id":8,"shard":"a"}', '{"other":1}']
