@@ -52,3 +52,16 @@ def test_approx_keys_exact_for_small_topics(log):
             assert r["distinct_keys"] == n
         else:
             assert abs(r["distinct_keys"] - n) <= 0.05 * n
+
+
+def test_mirror_freshness_grades_missing_topic_as_error(spark):
+    from datetime import datetime, timezone
+
+    from tests.builders import records, row_change
+
+    # a made-up log with shipments only, the newest change 13 hours before the grading instant
+    ts_ms = int(datetime(2024, 6, 30, 17, 0, tzinfo=timezone.utc).timestamp() * 1000)
+    log = records(spark, [("pgsrc.public.shipments", 0, 0, row_change("c", 1, after={"shipment_id": 1}, ts_ms=ts_ms), 0)])
+    graded = {r["table_name"]: r["status"] for r in change_log.mirror_freshness(log, datetime(2024, 7, 1, 6, 0, tzinfo=timezone.utc)).collect()}
+    assert graded["pgsrc_public_shipments"] == "warn"
+    assert graded["pgsrc_public_suppliers"] == "error" and len(graded) == 5
