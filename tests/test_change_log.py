@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.operators import change_log
 
@@ -65,3 +66,14 @@ def test_mirror_freshness_grades_missing_topic_as_error(spark):
     graded = {r["table_name"]: r["status"] for r in change_log.mirror_freshness(log, datetime(2024, 7, 1, 6, 0, tzinfo=timezone.utc)).collect()}
     assert graded["pgsrc_public_shipments"] == "warn"
     assert graded["pgsrc_public_suppliers"] == "error" and len(graded) == 5
+
+
+def test_approx_keys_large_topic_within_five_percent(spark):
+    # made-up records: 20,000 distinct keys in one topic, each seen twice, and a small topic
+    big = spark.range(40_000).select(
+        F.lit("t.big").alias("topic"), F.concat(F.lit('{"id":'), (F.col("id") % 20_000).cast("string"), F.lit("}")).alias("key")
+    )
+    small = spark.range(30).select(F.lit("t.small").alias("topic"), F.concat(F.lit('{"id":'), (F.col("id") % 7).cast("string"), F.lit("}")).alias("key"))
+    got = {r["topic"]: r for r in change_log.approx_keys_per_topic(big.unionByName(small)).collect()}
+    assert got["t.big"]["records"] == 40_000 and abs(got["t.big"]["distinct_keys"] - 20_000) <= 1_000
+    assert got["t.small"]["distinct_keys"] == 7
