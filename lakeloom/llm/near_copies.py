@@ -26,10 +26,10 @@ from lakeloom.llm.scratch import written
 
 WORDS = 5
 SIMILAR = 75  # percent
-SKETCH = 32
-SHARED = 10  # linked documents share fewer sketch values with a chance below one in a million
+SKETCH = 64
+SHARED = 30  # linked documents share fewer sketch values with a chance below one in a million
 BLOCK = 2 << 20
-FEW = 64  # a remaining list of at most so many members is compared pair by pair
+FEW = 64  # a list is compared pair by pair once that takes at most so many pairs for each member
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -106,7 +106,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     # A list per value, for each class only the rarest of the values that it shares: linked classes still share one.
     values = classes.select("id", F.least("n_shingles", F.lit(SKETCH)).alias("size"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    needed = F.when(F.col("size") < 24, F.ceil(F.col("size") * SIMILAR / 100)).otherwise(SHARED)
+    needed = F.when(F.col("size") < SKETCH * SIMILAR // 100, F.ceil(F.col("size") * SIMILAR / 100)).otherwise(SHARED)
     ranked = values.join(shared, "value").groupBy("id", needed.alias("needed")).agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("values"))
     kept = F.slice("values", 1, F.greatest(F.lit(0), F.size("values") - F.col("needed") + 1).cast("int"))
     lists = ranked.select("id", F.explode(kept).alias("v")).select(F.col("v.value").alias("list"), "id")
@@ -131,14 +131,17 @@ def _link_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataF
     while True:
         members = lists.join(labels, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
         order = F.struct((F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("rank"), "id", "component")
-        pivots = members.groupBy("list").agg(F.min(order).alias("p"), F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-        pivots = pivots.where("x < y").dropDuplicates(["n", "ids"]).select("list", "n", F.col("p.id").alias("pivot"), F.col("p.component").alias("of"))
+        groups = members.groupBy("list", "component").agg(F.min(order).alias("p"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+        pivots = groups.groupBy("list").agg(F.min("p").alias("p"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.bit_xor("ids").alias("ids"))
+        # Links within a component add nothing, and lists with the same members are compared once.
+        pivots = pivots.where("parts > 1").dropDuplicates(["n", "ids"])
+        few = (F.col("n") * F.col("n") - F.col("within") <= 2 * FEW * F.col("n")) if turn else (F.col("n") <= 2)
+        pivots = pivots.select("list", few.alias("few"), F.col("p.id").alias("pivot"))
         open_lists = written(members.join(pivots, "list"), "open-lists")
         if open_lists.isEmpty():
             return labels
-        few = F.col("n") <= (FEW if turn else 2)
-        star = open_lists.where(~few & (F.col("id") != F.col("pivot"))).select("id", "pivot")
-        short = open_lists.where(few).select("list", "id", "component")
+        star = open_lists.where(~F.col("few") & (F.col("id") != F.col("pivot"))).select("id", "pivot")
+        short = open_lists.where("few").select("list", "id", "component")
         other = short.select("list", F.col("id").alias("pivot"), F.col("component").alias("of"))
         every = short.join(other, "list").where("id < pivot and component <> of").select("id", "pivot")
         pairs = star.unionByName(every).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
@@ -146,7 +149,7 @@ def _link_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataF
         new = result.where("linked").select("a", "b")
         links = new if links is None else written(links.unionByName(new), "links")
         labels = components(links)
-        state = open_lists.where(~few & (F.col("id") != F.col("pivot"))).select("list", "id", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        state = open_lists.where(~F.col("few") & (F.col("id") != F.col("pivot"))).select("list", "id", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         state = state.join(result, ["a", "b"])
         near = state.where("close").select(F.xxhash64("list", F.lit(1)).alias("list"), "id")
         rest = state.where("not linked").select(F.xxhash64("list", F.lit(2)).alias("list"), "id")
