@@ -5,10 +5,10 @@ shingle; its ``SKETCH`` smallest numbers are its sketch.  Documents that share
 enough retained numbers meet in those numbers' inverted lists, the sketch of
 their union estimates the similarity, and the full sets confirm it.
 
-Lists are never expanded into all pairs.  Each list compares its members with
-one pivot.  Because 1 - Jaccard is a metric, members close to the pivot and
-members far from it cannot be linked with each other, so a list splits in two
-overlapping halves, and a half whose members are already connected is done.
+Lists are never expanded into all pairs.  First each list compares its members
+with the smallest one, which joins groups of near copies at once.  From then
+on only members of different components are compared: pair by pair where few
+such pairs are left, and with another random member in each round elsewhere.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ SIMILAR = 75  # percent
 SKETCH = 64
 SHARED = 30  # linked documents share fewer sketch values with a chance below one in a million
 BLOCK = 2 << 20
-FEW = 64  # a list is compared pair by pair once that takes at most so many pairs for each member
+FEW = 24  # a list is compared pair by pair once that takes at most so many pairs for each member
+QUIET = 2  # rounds without a new link after which long lists are done
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -70,18 +71,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similarity(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``percent``: exact, or 0 where the sketch of the union shows that it is far below."""
+    """Those of ``pairs`` (``a``, ``b``) that are linked: the sketch of the union sorts out, full sets confirm."""
     side = lambda df, name, column: df.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
     seen = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.array_intersect("sketch_a", "sketch_b")
-    near = written(seen.withColumn("near", F.size(F.array_intersect(union, both)) * 100 >= 35 * F.size(union)).select("a", "b", "near"), "candidates")
-    exact = near.where("near").select("a", "b").join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    near = seen.where(F.size(F.array_intersect(union, both)) * 2 >= F.size(union)).select("a", "b")
+    exact = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     exact = exact.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
     total = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    exact = exact.select("a", "b", (100 * F.col("common") >= SIMILAR * total).alias("linked"), (100 * F.col("common") >= (2 * SIMILAR - 100) * total).alias("close"))
-    far = near.where("not near").select("a", "b", F.lit(False).alias("linked"), F.lit(False).alias("close"))
-    return written(exact.unionByName(far).groupBy("a", "b").agg(F.max("linked").alias("linked"), F.max("close").alias("close")), "similarities")
+    return exact.where(100 * F.col("common") >= SIMILAR * total).select("a", "b")
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -125,32 +124,39 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 
 def _link_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare within lists until every list is settled; the components of the links found."""
-    links, turn = None, 0
-    labels = lists.sparkSession.createDataFrame([], "id long, component long")
-    while True:
+    """Compare within lists until every list is settled; the components of the links found.
+
+    A list is settled when its members are connected or all pairs across its
+    components were compared.  A longer list stays open until ``QUIET`` rounds
+    found nothing.  A document there meets a random member of each of its lists
+    per round, so only one that resembles very few of a large group's members
+    can be missed.
+    """
+    spark = lists.sparkSession
+    labels = spark.createDataFrame([], "id long, component long")
+    links, found, turn, quiet = spark.createDataFrame([], "a long, b long"), 0, 0, 0
+    while quiet < QUIET:
         members = lists.join(labels, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
-        order = F.struct((F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("rank"), "id", "component")
+        rank = F.col("id") if turn == 0 else F.xxhash64("id", "list", F.lit(turn))
+        order = F.struct(rank.alias("rank"), "id", "component")
         groups = members.groupBy("list", "component").agg(F.min(order).alias("p"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
         pivots = groups.groupBy("list").agg(F.min("p").alias("p"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.bit_xor("ids").alias("ids"))
         # Links within a component add nothing, and lists with the same members are compared once.
         pivots = pivots.where("parts > 1").dropDuplicates(["n", "ids"])
         few = (F.col("n") * F.col("n") - F.col("within") <= 2 * FEW * F.col("n")) if turn else (F.col("n") <= 2)
-        pivots = pivots.select("list", few.alias("few"), F.col("p.id").alias("pivot"))
+        pivots = pivots.select("list", few.alias("few"), F.col("p.id").alias("pivot"), F.col("p.component").alias("of"))
         open_lists = written(members.join(pivots, "list"), "open-lists")
         if open_lists.isEmpty():
-            return labels
-        star = open_lists.where(~F.col("few") & (F.col("id") != F.col("pivot"))).select("id", "pivot")
+            break
         short = open_lists.where("few").select("list", "id", "component")
         other = short.select("list", F.col("id").alias("pivot"), F.col("component").alias("of"))
         every = short.join(other, "list").where("id < pivot and component <> of").select("id", "pivot")
+        star = open_lists.where("not few and component <> of").select("id", "pivot")
         pairs = star.unionByName(every).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        result = _similarity(pairs, sketches, sets)
-        new = result.where("linked").select("a", "b")
-        links = new if links is None else written(links.unionByName(new), "links")
-        labels = components(links)
-        state = open_lists.where(~F.col("few") & (F.col("id") != F.col("pivot"))).select("list", "id", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        state = state.join(result, ["a", "b"])
-        near = state.where("close").select(F.xxhash64("list", F.lit(1)).alias("list"), "id")
-        rest = state.where("not linked").select(F.xxhash64("list", F.lit(2)).alias("list"), "id")
-        lists, turn = written(near.unionByName(rest), "lists"), turn + 1
+        links = written(links.unionByName(_similarity(pairs, sketches, sets)), "links")
+        lists = open_lists.where("not few").select("list", "id")
+        before, found = found, links.count()
+        quiet, turn = quiet + 1 if found == before else 0, turn + 1
+        if found > before:
+            labels = components(links)
+    return labels
