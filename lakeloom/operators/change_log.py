@@ -94,26 +94,14 @@ def capture_latency_quantiles(changes: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_keys_per_topic(changes: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Records and approximate distinct keys per topic (HyperLogLog++).
+def approx_keys_per_topic(changes: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Records and distinct keys per topic from one pass with a theta sketch.
 
-    Topics whose estimate is below ``exact_below`` are recounted exactly: those
-    exact counts touch at most ``exact_below``-ish keys per topic, while large
-    topics keep the sketch.
+    A sketch of ``2 ** log_entries`` entries counts exactly until it is full
+    and is off by about a hundredth beyond that.
     """
-    est = changes.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("approx_keys")
-    )
-    # one row per topic at most: a broadcast of bounded size, so the log is never shuffled by topic
-    small = F.broadcast(est.where(F.col("approx_keys") < exact_below).select("topic"))
-    exact = (
-        changes.join(small, "topic", "left_semi")
-        .groupBy("topic")
-        .agg(F.count_distinct("key").alias("exact_keys"))
-    )
-    return est.join(exact, "topic", "left").select(
-        "topic", "records", F.coalesce("exact_keys", "approx_keys").cast("bigint").alias("distinct_keys")
-    )
+    keys = F.expr(f"theta_sketch_estimate(theta_sketch_agg(key, {log_entries}))")
+    return changes.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), F.coalesce(keys, F.lit(0)).cast("bigint").alias("distinct_keys"))
 
 
 def mirror_freshness(

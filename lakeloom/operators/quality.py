@@ -50,24 +50,17 @@ def check_not_null(df: DataFrame, column: str, table_name: str) -> DataFrame:
     return df.where(F.col(column).isNull()).withColumn("_table_name", F.lit(table_name))
 
 
-# Largest set of orphan keys that is broadcast to the child rows; more keys take a shuffle join.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent value (repeats kept).
 
     Orphan keys are found on distinct keys first, so a key shared by a large
-    share of the child rows is one row in that join.  The child rows are then
-    matched to the orphan keys: by broadcast when a count shows the key set is
-    small, otherwise by a shuffle join that adaptive execution splits on skew.
+    share of the child rows is one row in that join.  Adaptive execution then
+    picks the join between the child rows and the orphan keys from their size.
     """
     key = F.col(column)
     child_keys = child.select(key.alias("_key")).where(F.col("_key").isNotNull()).distinct()
     parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     orphans = child_keys.join(parent_keys, "_key", "left_anti")
-    if orphans.count() <= BROADCAST_KEY_LIMIT:
-        orphans = F.broadcast(orphans)
     return child.join(orphans, key == F.col("_key"), "left_semi")
 
 
@@ -171,7 +164,7 @@ def order_total_check(orders: DataFrame) -> DataFrame:
     judged = orders.where(F.col("totalPrice").isNotNull() & (F.size("productsList") > 0))
     return (
         judged.select("order_id", F.col("totalPrice").alias("total_price"), lines_total.alias("lines_total"))
-        .where(F.floor("lines_total").cast("bigint") != F.col("total_price"))
+        .where(F.col("lines_total").cast("bigint") != F.col("total_price"))
         .distinct()
     )
 
@@ -365,7 +358,7 @@ WITH t AS (
          CAST(list_sum(list_transform(productsList, lambda x:
              COALESCE(TRY_CAST(x.totalPrice."$numberDecimal" AS DECIMAL(38, 3)), 0))) AS DECIMAL(38, 3)) AS lines_total
   FROM shop_orders WHERE totalPrice IS NOT NULL AND len(productsList) > 0)
-SELECT DISTINCT order_id, total_price, lines_total FROM t WHERE CAST(floor(lines_total) AS BIGINT) <> total_price
+SELECT DISTINCT order_id, total_price, lines_total FROM t WHERE CAST(trunc(lines_total) AS BIGINT) <> total_price
 """
 
 KEY_CONFLICTS_SQL = """

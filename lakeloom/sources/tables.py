@@ -44,7 +44,9 @@ def table_replace(df: DataFrame, table: str, location: str) -> DataFrame:
     if namespace:
         ensure_namespace(spark, namespace)
     path = new_version_path(location)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(quote(table))
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
+    spark.catalog.createTable(quote(table), path=path, source="parquet", schema=df.schema)
     return spark.table(quote(table))
 
 

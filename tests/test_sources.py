@@ -11,15 +11,15 @@ from lakeloom.sources import json_files, tables
 
 def test_load_json_exports_names_tables_by_stem(spark):
     root = tempfile.mkdtemp(prefix="exports-")
-    path = os.path.join(root, "jaffle_shop__orders.json")
+    path = os.path.join(root, "web_shop__orders.json")
     with open(path, "w") as f:  # made-up export lines
         f.write('{"_id": 1, "date": {"$date": "2024-08-28T00:00:00Z"}}\n{"_id": 2}\n')
     loaded = tables.load_json_exports(spark, [path], "stage_test", f"{root}/lake", stamp_column="_etl_loaded_at")
-    df = loaded["jaffle_shop__orders"]
+    df = loaded["web_shop__orders"]
     assert df.count() == 2 and "_etl_loaded_at" in df.columns
     assert dict(df.dtypes)["date"] == "struct<$date:string>"
     again = tables.load_json_exports(spark, [path], "stage_test", f"{root}/lake")
-    assert again["jaffle_shop__orders"].count() == 2  # replaced, not appended
+    assert again["web_shop__orders"].count() == 2  # replaced, not appended
 
 
 def test_preview_orders_nulls_last(spark):
@@ -89,3 +89,18 @@ def test_parquet_partition_stats(spark):
     assert all(r["records"] == 30 and r["files"] >= 1 and r["bytes"] > 0 for r in stats.values())
     listed = tables.storage_listing(spark, f"{root}/t", "*.parquet")
     assert sum(r["files"] for r in stats.values()) == listed.count()
+
+
+def test_text_after_a_document_is_rejected(spark):
+    # made-up file contents: each bad one holds more than its document
+    texts = ['{"_id":"a"}', '{"_id":"a"}] junk', '{"_id":"a"} x', '{"_id":"a"},{"_id":"b"}', '{"_id":"a"}]']
+    files = spark.createDataFrame([(t,) for t in texts], "content string")
+    good = [r["content"] for r in json_files.classify_documents(files).where("reason is null").collect()]
+    assert good == texts[:1]
+
+
+def test_a_table_can_replace_itself(spark):
+    root = tempfile.mkdtemp(prefix="replace-")
+    tables.table_replace(spark.range(5), "replace_test.numbers", root)
+    again = tables.table_replace(spark.table("replace_test.numbers").where("id > 2"), "replace_test.numbers", root)
+    assert again.count() == 2
