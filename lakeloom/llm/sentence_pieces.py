@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-RUNS_KEPT = 400_000
+RUNS_KEPT = 700_000
 ENCODED = "doc_id long, ids array<int>, n_ids long, exact boolean"
 
 
@@ -40,7 +41,13 @@ class Pieces:
         self.penalty = min(s for _, s in self.ids.values()) - 10.0  # for a character that no piece holds
         # Where no piece has a space mark after another character, every path has a boundary before a word.
         self.split = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.runs: dict[str, tuple[int, ...]] = {}
+        self.runs: dict[str, bytes] = {}
+        # The bytes of all pieces end to end, for decoding.
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        spelled = [values.get(i) or name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
+        self.size = np.array([len(b) for b in spelled])
+        self.start = np.cumsum(self.size) - self.size
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
 
     def fallback(self, character: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
@@ -52,36 +59,35 @@ class Pieces:
         for start in range(len(text)):
             at = start - done
             final = 0
-            if at and len(score) == at + 1:
-                final = at  # no piece crosses this boundary
-            elif at > 2 * longest and at % longest == 0:
-                final = self._meet(back, at)
+            if at >= longest:  # a full window: look for a boundary that all paths share
+                if len(score) == at + 1:
+                    final = at  # no piece crosses this one
+                elif at % longest == 0:
+                    final = self._meet(back, at)
             if final:
                 yield from self._path(back, ids, final)
                 done, at = done + final, at - final
                 lowest = score[final]
                 score, ids = [s - lowest for s in score[final:]], ids[final:]
                 back = [max(0, b - final) for b in back[final:]]
-            own = score[at]
+            own, known = score[at], len(score)
             if text[start] not in self.ids:
-                self._offer(score, back, ids, at + 1, own + self.penalty, at, self.fallback(text[start]))
-            for size in range(1, min(longest, len(text) - start) + 1):
-                piece = begins.get(text[start : start + size], 0)
+                piece = (self.fallback(text[start]), self.penalty)
+            else:
+                piece = begins[text[start]]
+            for end in range(at + 1, at + 1 + min(longest, len(text) - start)):
+                if end == known:
+                    score.append(-inf)
+                    back.append(at)
+                    ids.append(())
+                    known += 1
+                if piece and own + piece[1] > score[end]:
+                    score[end], back[end], ids[end] = own + piece[1], at, piece[0]
+                piece = begins.get(text[start : done + end + 1], 0)
                 if piece == 0:
                     break
-                if piece:
-                    self._offer(score, back, ids, at + size, own + piece[1], at, piece[0])
         yield from self._path(back, ids, len(text) - done)
 
-    @staticmethod
-    def _offer(score: list, back: list, ids: list, end: int, total: float, start: int, found: tuple) -> None:
-        while len(score) <= end:
-            score.append(-inf)
-            back.append(start)
-            ids.append(())
-        if total > score[end]:
-            score[end], back[end], ids[end] = total, start, found
-
     @staticmethod
     def _meet(back: list[int], at: int) -> int:
         """The last boundary that the best paths to all boundaries from ``at`` on have in common."""
@@ -101,33 +107,32 @@ class Pieces:
         for part in reversed(parts):
             yield from part
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``; runs between boundaries that every path shares are looked up once."""
         marked = SPACE + text.replace(" ", SPACE)
         if not self.split:
-            return list(self.search(marked))
-        out: list[int] = []
-        runs = marked.replace(SPACE, "\0" + SPACE).split("\0")[1:]
-        blank = ""
-        for run in runs:
-            if run == SPACE:  # spaces in a row may share a piece with the next word's mark
-                blank += run
+            return np.fromiter(self.search(marked), np.int32)
+        out, blank, runs = [], "", self.runs
+        for word in marked.split(SPACE)[1:]:
+            if not word:  # spaces in a row may share a piece with the next word's mark
+                blank += SPACE
                 continue
-            run, blank = blank + run, ""
-            ids = self.runs.get(run)
+            run = blank + SPACE + word
+            blank = ""
+            ids = runs.get(run)
             if ids is None:
-                if len(self.runs) >= RUNS_KEPT:
-                    self.runs.clear()
-                ids = self.runs[run] = tuple(self.search(run))
-            out.extend(ids)
-        out.extend(self.search(blank))
-        return out
-
-    def decode(self, ids: list[int]) -> str:
+                if len(runs) >= RUNS_KEPT:
+                    runs.clear()
+                ids = runs[run] = np.array([*self.search(run)], np.int32).tobytes()
+            out.append(ids)
+        out.append(np.array([*self.search(blank)], np.int32).tobytes())
+        return np.frombuffer(b"".join(out), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
-        values = {i: bytes([b]) for b, i in self.bytes.items()}
-        data = b"".join(values[i] if i in values else self.names[i].encode() for i in ids)
-        return data.decode(errors="replace").replace(SPACE, " ")[1:]
+        size = self.size[ids]
+        at = np.repeat(self.start[ids] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return self.spelled[at].tobytes().decode(errors="replace")[1:]
 
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
