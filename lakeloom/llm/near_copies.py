@@ -5,10 +5,13 @@ shingle; its ``SKETCH`` smallest numbers are its sketch.  Documents that share
 enough retained numbers meet in those numbers' inverted lists, the sketch of
 their union estimates the similarity, and the full sets confirm it.
 
-Lists are never expanded into all pairs.  First each list compares its members
-with the smallest one, which joins groups of near copies at once.  From then
-on only members of different components are compared: pair by pair where few
-such pairs are left, and with another random member in each round elsewhere.
+First each list compares its members with the smallest one, which joins groups
+of near copies at once.  From then on only members of different components are
+compared.  Lists that hold few such pairs compare them all.  Members of longer
+lists mostly share one common passage, so new lists over their full sets, of
+the rarest quarter only, tell them apart.  There members meet a few others at
+random, and at last all those outside the list's largest component meet
+everyone whom the number of rarer shingles does not rule out.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ SKETCH = 64
 SHARED = 30  # linked documents share fewer sketch values with a chance below one in a million
 BLOCK = 2 << 20
 FEW = 24  # a list is compared pair by pair once that takes at most so many pairs for each member
-QUIET = 2  # rounds without a new link after which long lists are done
+PIVOTS = 4  # members of a long list that all others meet before the last comparison
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -123,40 +126,69 @@ def near_copies(documents: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of lists that span several components, with the list's length ``n``, ``main`` component and whether ``few`` pairs are open.
+
+    Links within a component add nothing, and lists with the same members are compared once.
+    """
+    members = lists.join(labels, "id", "left").select(*lists.columns, F.coalesce("component", "id").alias("component"))
+    parts = members.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("rest").alias("rest"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    whole = parts.groupBy("list").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.sum("rest").alias("rest"), F.max_by("component", F.struct("n", "component")).alias("main"), F.bit_xor("ids").alias("ids"))
+    # Of lists with the same members, the rarest value's rules out no link.
+    whole = whole.where("parts > 1").groupBy("n", "ids").agg(F.max_by(F.struct("list", "within", "main"), F.struct("rest", "list")).alias("l")).select("n", "l.*")
+    few = F.col("n") * F.col("n") - F.col("within") <= 2 * FEW * F.col("n")
+    return written(members.join(whole.select("list", "n", "main", few.alias("few")), "list"), "open-lists")
+
+
+def _rare_lists(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lists over full sets: linked documents of different components share one of their rarest quarter of shingles."""
+    values = sets.join(members.select("id", "component").distinct(), "id")
+    values = written(values.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("value")), "values")
+    shared = values.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    ranked = values.join(shared.select("value", "n"), "value").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("values"))
+    spare = F.size("values") - F.ceil(F.col("size") * SIMILAR / 100) + 1
+    rare = F.slice("values", 1, F.greatest(F.lit(0), spare).cast("int"))
+    ranked = ranked.select("id", "size", F.size("values").alias("shared"), F.posexplode(rare).alias("rarer", "v"))
+    return written(ranked.select(F.col("v.value").alias("list"), "id", "size", (F.col("shared") - F.col("rarer")).alias("rest")), "rare-lists")
+
+
+def _across(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of ``members`` and ``others`` of the same list in different components that may be linked.
+
+    Linked sets of sizes x and y have at least s / (100 + s) * (x + y) shingles
+    in common, s being ``SIMILAR``.  In the list of the rarest of these, both
+    have as many from there on (``rest``).
+    """
+    others = others.select("list", F.col("id").alias("other"), F.col("component").alias("of"), F.col("size").alias("size_of"), F.col("rest").alias("rest_of"))
+    enough = F.least("rest", "rest_of") * (100 + SIMILAR) >= SIMILAR * (F.col("size") + F.col("size_of"))
+    pairs = members.join(others, "list").where("component <> of").where(enough)
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
 def _link_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare within lists until every list is settled; the components of the links found.
+    """(``id``, ``component``) of all linked documents that share a list.
 
-    A list is settled when its members are connected or all pairs across its
-    components were compared.  A longer list stays open until ``QUIET`` rounds
-    found nothing.  A document there meets a random member of each of its lists
-    per round, so only one that resembles very few of a large group's members
-    can be missed.
+    Every pair within a list is compared or already connected in the end.
     """
-    spark = lists.sparkSession
-    labels = spark.createDataFrame([], "id long, component long")
-    links, found, turn, quiet = spark.createDataFrame([], "a long, b long"), 0, 0, 0
-    while quiet < QUIET:
-        members = lists.join(labels, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
-        rank = F.col("id") if turn == 0 else F.xxhash64("id", "list", F.lit(turn))
-        order = F.struct(rank.alias("rank"), "id", "component")
-        groups = members.groupBy("list", "component").agg(F.min(order).alias("p"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-        pivots = groups.groupBy("list").agg(F.min("p").alias("p"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.bit_xor("ids").alias("ids"))
-        # Links within a component add nothing, and lists with the same members are compared once.
-        pivots = pivots.where("parts > 1").dropDuplicates(["n", "ids"])
-        few = (F.col("n") * F.col("n") - F.col("within") <= 2 * FEW * F.col("n")) if turn else (F.col("n") <= 2)
-        pivots = pivots.select("list", few.alias("few"), F.col("p.id").alias("pivot"), F.col("p.component").alias("of"))
-        open_lists = written(members.join(pivots, "list"), "open-lists")
-        if open_lists.isEmpty():
-            break
-        short = open_lists.where("few").select("list", "id", "component")
-        other = short.select("list", F.col("id").alias("pivot"), F.col("component").alias("of"))
-        every = short.join(other, "list").where("id < pivot and component <> of").select("id", "pivot")
-        star = open_lists.where("not few and component <> of").select("id", "pivot")
-        pairs = star.unionByName(every).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        links = written(links.unionByName(_similarity(pairs, sketches, sets)), "links")
-        lists = open_lists.where("not few").select("list", "id")
-        before, found = found, links.count()
-        quiet, turn = quiet + 1 if found == before else 0, turn + 1
-        if found > before:
-            labels = components(links)
-    return labels
+    smallest = lists.groupBy("list").agg(F.min("id").alias("a"))
+    pairs = lists.join(smallest, "list").where("id <> a").select("a", F.col("id").alias("b"))
+    labels = components(_similarity(pairs.distinct(), sketches, sets))
+
+    # Sketches do not tell how many shingles follow: zeros rule nothing out.
+    members = _open_lists(lists.withColumns({"size": F.lit(0), "rest": F.lit(0)}), labels)
+    short = members.where("few")
+    rare = _open_lists(_rare_lists(members.where("not few"), sets), labels)
+    few, many = rare.where("few"), rare.where("not few")
+    chosen = F.pmod(F.xxhash64("id", "list"), F.lit(1 << 30)) * F.col("n") < PIVOTS * (1 << 30)
+    pairs = _across(short, short).unionByName(_across(few, few)).unionByName(_across(many, many.where(chosen)))
+    labels = _joined(labels, _similarity(pairs.distinct(), sketches, sets))
+
+    many = _open_lists(many.select("list", "id", "size", "rest"), labels)
+    if many.isEmpty():
+        return labels
+    return _joined(labels, _similarity(_across(many, many.where("component <> main")).distinct(), sketches, sets))
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after further ``links``."""
+    return components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))

@@ -62,6 +62,43 @@ def test_repeats_match_brute_force(spark):
     assert all(len((r.text or "").encode()) >= r.n_bytes - r.n_removed for r in left)
 
 
+def linked_groups(rows):
+    """Shingle sets by id, and the smallest id that each one reaches over links."""
+    sets = {}
+    for i, text in rows:
+        w = re.findall(WORD, (text or "").lower())
+        sets[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
+    group = {i: i for i in sets if i is not None}
+    links = [(a, b) for a in group for b in group if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    before = None
+    while before != group:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+def test_near_copies_in_long_lists_match_brute_force(spark):
+    """A passage that makes up most of many texts: some pairs are linked, most are not, and each link is found."""
+    r = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    common, rows = r.choices(words, k=120), []
+    for i in range(260):
+        own = r.choices(words, k=r.randint(8, 60))
+        rows.append((len(rows), " ".join(common + own)))
+        if i % 20 == 0:
+            own[-1] = "other"
+            rows.append((len(rows), " ".join(common + own)))
+    for _ in range(80):
+        own = list(common)
+        for _ in range(r.randint(1, 5)):
+            own[r.randrange(120)] = r.choice(words)
+        rows.append((len(rows), " ".join(own)))
+    _, group = linked_groups(rows)
+    assert 20 < len(set(group.values())) < 330
+    assert {x.doc_id: x.component_id for x in near_copies(frame(spark, rows)).collect()} == group
+
+
 def test_near_copies_match_brute_force(spark):
     r = random.Random(5)
     words = [f"w{i}" for i in range(2000)]
@@ -74,16 +111,7 @@ def test_near_copies_match_brute_force(spark):
                 own[r.randrange(len(own))] = r.choice(words)
             rows.append((len(rows) * 7919 % 100_003, " ".join(own)))
     rows += [(200_001, " A b"), (200_002, "a B"), (200_003, rows[0][1]), *ODD]
-    sets = {}
-    for i, text in rows:
-        w = re.findall(WORD, (text or "").lower())
-        sets[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets if i is not None}
-    for _ in range(12):
-        for a in group:
-            for b in group:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    sets, group = linked_groups(rows)
     got = near_copies(frame(spark, rows)).collect()
     assert len(got) == len(rows)
     assert {x.doc_id: x.component_id for x in got if x.doc_id is not None} == group
