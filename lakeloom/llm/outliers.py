@@ -32,7 +32,7 @@ COVERED = 0.75  # share of documents that the estimates rest on
 CHI2_COVERED = 6.626  # chi-square with five degrees of freedom, at that share
 LIMIT = 40.0  # squared distance beyond which a document is rejected
 STEPS = 4
-LEAST = 200  # documents that a source needs for estimates of its own
+PRIOR = 200  # documents that the language counts as in the estimates of a source, and the whole corpus in those of a language
 
 
 def _count(own: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
@@ -79,15 +79,14 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each cell from its summed moments."""
+    """Centre and inverse covariance of each cell from its average values and products."""
     d = len(FEATURES)
     floor = np.diag([s**2 for _, s in FEATURES.values()])
     for frame in batches:
         centre, inverse = [], []
-        for n, total, squares in zip(frame["n"], frame["total"], frame["squares"], strict=True):
-            mean = np.asarray(total) / n
-            spread = np.zeros((d, d))
-            spread[np.triu_indices(d)] = np.asarray(squares) / n
+        for averages in frame["blend"]:
+            mean, spread = np.asarray(averages[:d]), np.zeros((d, d))
+            spread[np.triu_indices(d)] = averages[d:]
             spread = spread + np.triu(spread, 1).T - np.outer(mean, mean)
             centre.append(mean)
             inverse.append(np.linalg.inv(spread + floor).ravel())
@@ -100,32 +99,45 @@ def _distance() -> Column:
     return reduce(Column.__add__, (away[i] * away[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d)))
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    d = len(FEATURES)
-    x = [F.col("x")[i] for i in range(d)]
-    squares = [F.sum(x[i] * x[j]) for i in range(d) for j in range(i, d)]
-    return rows.groupBy("cell").agg(F.count("*").alias("n"), F.array(*map(F.sum, x)).alias("total"), F.array(*squares).alias("squares"))
+def _blended(rows: DataFrame, values: list[Column]) -> DataFrame:
+    """``values`` of each cell, mixed with those of its language, and these with those of all documents.
+
+    The wider group counts as ``PRIOR`` documents, so that a cell speaks for
+    itself the more, the more documents it has.  Rows without ``x`` do not count.
+    """
+    levels = written(rows.rollup("language", "cell").agg(F.count("x").alias("n"), F.array(*values).alias("own")), "levels")
+    mixed = F.zip_with("own", "wide", lambda own, wide: (F.col("n") * F.coalesce(own, F.lit(0.0)) + PRIOR * wide) / (F.col("n") + PRIOR))
+    whole = levels.where("language is null").select(F.col("own").alias("wide"))
+    languages = levels.where("language is not null and cell is null").crossJoin(F.broadcast(whole)).select("language", mixed.alias("wide"))
+    return written(levels.where("cell is not null").join(languages, "language").select("cell", mixed.alias("blend")), "blend")
+
+
+def _reach(near: DataFrame) -> DataFrame:
+    """Distance within which the closest documents of each cell lie; logarithms keep a few far ones from stretching it."""
+    blend = _blended(near, [F.log1p(F.percentile_approx("distance", COVERED))])
+    return blend.select("cell", (F.expm1(F.col("blend")[0]) * (1 + 1e-9)).alias("reach"))
 
 
 def _robust(rows: DataFrame) -> DataFrame:
-    """Minimum covariance determinant per cell: estimates that rest on the closest three quarters of its documents.
+    """Minimum covariance determinant per cell: estimates that rest on the closest three quarters of the documents.
 
     Starts at the medians and repeats concentration steps: distances from the
     present estimates pick the closest documents, whose moments give the next.
     """
     d = len(FEATURES)
-    middle = rows.groupBy("cell").agg(*(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(d)))
-    centre = F.array(*(F.col(f"q{i}")[1] for i in range(d)))
-    width = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, 2) + s**2 for i, (_, s) in enumerate(FEATURES.values())]
+    x = [F.col("x")[i] for i in range(d)]
+    start = _blended(rows, [F.percentile_approx(x[i], q) for i in range(d) for q in (0.25, 0.5, 0.75)])
+    low, middle, high = ([F.col("blend")[3 * i + k] for i in range(d)] for k in range(3))
+    width = [F.pow((high[i] - low[i]) / 1.35, 2) + s**2 for i, (_, s) in enumerate(FEATURES.values())]
     inverse = F.array(*((1 / width[i]) if i == j else F.lit(0.0) for i in range(d) for j in range(d)))
-    estimates = written(middle.select("cell", centre.alias("centre"), inverse.alias("inverse")), "estimates")
+    estimates = written(start.select("cell", F.array(*middle).alias("centre"), inverse.alias("inverse")), "estimates")
+    averages = [*map(F.avg, x), *(F.avg(x[i] * x[j]) for i in range(d) for j in range(i, d))]
     for _ in range(STEPS):
-        near = rows.join(estimates, "cell").select("cell", "x", _distance().alias("distance"))
-        reach = written(near.groupBy("cell").agg(F.percentile_approx("distance", COVERED).alias("reach")), "reach")
-        chosen = near.join(reach, "cell").where("distance <= reach")
-        estimates = written(_moments(chosen).mapInPandas(_estimates, "cell long, centre array<double>, inverse array<double>"), "estimates")
-    near = rows.join(estimates, "cell").select("cell", _distance().alias("distance"))
-    return written(estimates.join(near.groupBy("cell").agg(F.percentile_approx("distance", COVERED).alias("reach")), "cell"), "estimates")
+        near = rows.join(estimates, "cell").select("language", "cell", "x", _distance().alias("distance"))
+        chosen = near.join(_reach(near), "cell").select("language", "cell", F.when(F.col("distance") <= F.col("reach"), F.col("x")).alias("x"))
+        estimates = written(_blended(chosen, averages).mapInPandas(_estimates, "cell long, centre array<double>, inverse array<double>"), "estimates")
+    near = rows.join(estimates, "cell").select("language", "cell", "x", _distance().alias("distance"))
+    return written(estimates.join(_reach(near), "cell"), "estimates")
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:
@@ -137,27 +149,21 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     the documents of their language and source: beyond a squared Mahalanobis
     distance of ``LIMIT`` from robust estimates they are outliers.
 
-    A source with fewer than ``LEAST`` documents in a language is judged with
-    the other small sources of that language; where even those are too few,
-    only the base rules hold.  A missing language or source is a value of its
-    own.  NULL text has no words.  Repeated rows count and are judged each.
+    The estimates of a small source lean on those of its language, and the
+    estimates of a rare language on the whole corpus, so every text that passes
+    the base rules has a distance.  A missing language or source is a value of
+    its own.  NULL text has no words.  Repeated rows count and are judged each.
     """
     columns = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in STATISTICS)
     counted = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), "text").mapInArrow(_statistics, columns)
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     x = F.when(~failed, F.array(*(F.expr(f"cast({e} as double)") for e, _ in FEATURES.values())))
-    own = F.xxhash64(F.coalesce("lang", F.lit("")), F.lit("/"), F.coalesce("source", F.lit("")), F.col("source").isNull())
-    rows = written(counted.select("doc_id", "lang", *STATISTICS, failed.alias("base_failed"), x.alias("x"), own.alias("own")), "statistics")
-
-    sizes = rows.where("not base_failed").groupBy("own", "lang").agg(F.count("*").alias("n"))
-    shared = F.xxhash64(F.coalesce("lang", F.lit("")), F.lit("*"))
-    cells = written(sizes.select("own", F.when(F.col("n") >= LEAST, F.col("own")).otherwise(shared).alias("cell"), "n"), "cells")
-    enough = cells.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST).select("cell")
-    cells = written(cells.join(enough, "cell").select("own", "cell"), "cells")
-    estimates = _robust(rows.where("not base_failed").join(cells, "own").select("cell", "x"))
+    language = F.xxhash64(F.coalesce("lang", F.lit("")), F.col("lang").isNull())
+    cell = F.xxhash64(language, F.coalesce("source", F.lit("")), F.col("source").isNull())
+    rows = written(counted.select("doc_id", *STATISTICS, failed.alias("base_failed"), x.alias("x"), language.alias("language"), cell.alias("cell")), "statistics")
+    estimates = _robust(rows.where("not base_failed").select("language", "cell", "x"))
 
-    judged = rows.join(cells.join(estimates, "cell"), "own", "left")
     distance = _distance() * CHI2_COVERED / F.greatest("reach", F.lit(CHI2_COVERED))
-    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), distance))
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)
+    judged = rows.join(estimates, "cell", "left").withColumn("distance", F.when(~F.col("base_failed"), distance))
+    kept = ~F.col("base_failed") & (F.col("distance") <= LIMIT)
     return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "distance")

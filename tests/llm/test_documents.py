@@ -140,6 +140,17 @@ def test_quality_rules(spark):
     assert got[601].base_failed and not got[601].kept  # fewer than 10 words
 
 
+def test_small_sources_are_judged(spark):
+    """No source and no language has many documents, and one source has a single one."""
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 9))) for _ in range(800)]
+    rows = [(i, " ".join(r.choices(words, k=r.randint(40, 90))), "en" if i % 3 else "de", f"s{i % 4}") for i in range(60)]
+    rows += [(60 + i, " ".join(f"{w}###" for w in r.choices(words, k=60)), lang, source) for i, (lang, source) in enumerate([("en", "s1"), ("de", "s9"), ("fr", None)])]  # made-up junk
+    got = {x.doc_id: x for x in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(x.distance is not None and not x.base_failed for x in got.values())
+    assert [i for i, x in sorted(got.items()) if not x.kept] == [60, 61, 62]
+
+
 @pytest.mark.parametrize("rows", [made_texts(1) + ODD, [(1, "a")], [], [(i, "same") for i in range(50)]])
 def test_shards_are_as_even_as_whole_groups_allow(spark, rows):
     got = shard_documents(frame(spark, rows), 4).collect()
