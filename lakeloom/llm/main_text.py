@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from math import log
+from math import log, prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,46 +33,53 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 REGION = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements and class, id or role names of page furniture.
-FURNITURE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
-FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|widget)(?:$|[\s_-])",
-    re.I,
+# Elements of page furniture, and names in class, id or role that start or end with a word for it.  Names such as
+# "has-sidebar" or "text-widget-container" belong to wrappers of the main text.
+FURNITURE = {"nav", "footer", "aside", "button", "menu", "dialog"}
+FURNITURE_WORD = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|"
+    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommend\w*"
 )
-Token = tuple[str, str, bool]  # tag label or "", text, whether it stands within page furniture
+FURNITURE_NAME = re.compile(rf"(?:^|\s)(?:(?:{FURNITURE_WORD}|widget)(?:$|[\s_-])|(?!(?:has|with|without|no)[_-])\S*[_-](?:{FURNITURE_WORD})(?:$|\s))", re.I)
+COMMENTS = re.compile(r"comment|replies|disqus", re.I)
+DOUBT = 0.5  # what a word counts for within a form or an element with a furniture name, against the text outside
+COMMENT_DOUBT = 0.02  # the same for comments, which are often longer than the text
+Marks = tuple[str, ...]  # furniture around a token: labels of forms and named elements, "" for furniture elements
+Token = tuple[str, str, Marks, Marks]  # tag label or "", text, furniture around the nearest article or main element, and furniture within that
 
 
 def tokens(html: str) -> Iterator[Token]:
-    """Tags and texts of a page in order; text and tags within furniture elements are marked."""
-    stack: list[tuple[str, str, bool]] = []
-    at, inside, region = 0, False, 0
+    """Tags and texts of a page in order, with the furniture that they stand in."""
+    stack: list[tuple[str, str, Marks, Marks]] = []
+    at, outer, inner, region = 0, (), (), 0
     for found in TOKEN.finditer(html):
         if found.start() > at:
-            yield "", html[at : found.start()], inside
+            yield "", html[at : found.start()], outer, inner
         at, name = found.end(), (found["name"] or "").lower()
         if not name:
             continue
         if found["end"]:
-            if any(n == name for n, _, _ in stack):
+            if any(n == name for n, *_ in stack):
                 while True:
-                    last, label, furniture = stack.pop()
+                    last, label, outer, inner = stack.pop()
+                    region -= last in REGION
                     if last == name:
                         break
-                inside = any(f for _, _, f in stack)
-                region -= name in REGION
-                yield f"/{label}", "", inside
+                yield f"/{label}", "", outer, inner
             continue
         marks = " ".join(next(filter(None, m), "") for m in ATTRIBUTE.findall(found["rest"])) if found["rest"] else ""
         label = f"{name}.{marks}" if marks else name
-        furniture = name in FURNITURE or name == "header" and not region or name not in REGION | {"html", "body"} and bool(marks and FURNITURE_NAME.search(marks))
-        yield label, "", inside
+        yield label, "", outer, inner
         if name not in VOID and not found["rest"].endswith("/"):
-            stack.append((name, label, furniture))
-            inside = inside or furniture
+            stack.append((name, label, outer, inner))
             region += name in REGION
+            if name in FURNITURE or name == "header" and not region:
+                mark: Marks = ("",)
+            else:
+                mark = (label,) if name == "form" or name not in REGION | {"html", "body"} and marks and FURNITURE_NAME.search(marks) else ()
+            outer, inner = (outer + inner, ()) if name in REGION else (outer, inner + mark)
     if at < len(html):
-        yield "", html[at:], inside
+        yield "", html[at:], outer, inner
 
 
 def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +87,11 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for html in batch["html"].to_pylist():
             depth = 0
-            for tag, _, within in tokens(html):
+            for tag, _, _, inner in tokens(html):
                 name = tag.lstrip("/").split(".")[0]
                 if name in REGION:
                     depth += -1 if tag[0] == "/" else 1
-                elif tag and not within:
+                elif tag and not inner:
                     counts[depth > 0][tag] += 1
         tags = sorted({*counts[True], *counts[False]})
         yield pa.RecordBatch.from_pydict({"tag": pa.array(tags, pa.string()), "inner": pa.array([counts[True][t] for t in tags], pa.int64()), "outer": pa.array([counts[False][t] for t in tags], pa.int64())})
@@ -99,19 +106,47 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     return {r.tag: min(PLAIN, STRENGTH * log((r.inner + 1) / (r.outer + 1))) for r in common.collect()}
 
 
-def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """Text of the best region, one line per block."""
-    row = list(tokens(html or ""))
+def _best(scores: list[float], marks: list[Marks]) -> tuple[float, int, int]:
+    """Highest sum of a contiguous region without its furniture, and the region."""
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
-    for i, (tag, text, within) in enumerate(row):
+    for i, score in enumerate(scores):
         if total <= 0:
             total, begin = 0.0, i
-        if not within:
-            total += weights.get(tag, PLAIN) if tag else len(unescape(text).split())
+        if not marks[i]:
+            total += score
         if total > best:
             best, region = total, (begin, i + 1)
+    return best, *region
+
+
+def main_text(html: str | None, weights: dict[str, float]) -> str:
+    """Text of the best region, one line per block.
+
+    Forms and elements with a furniture name are left out only while the text
+    outside outweighs theirs: some wrap the whole page.  Where an article or
+    main element stands free of furniture, that holds only within it.
+    """
+    row = list(tokens(html or ""))
+    named = any(not outer and not inner and tag.split(".")[0] in REGION for tag, _, outer, inner in row)
+    marks, depth = [], 0
+    for tag, _, outer, inner in row:
+        if tag.lstrip("/").split(".")[0] in REGION:
+            depth += -1 if tag[0] == "/" else 1
+        marks.append(("",) if named and (outer or inner and not depth) else inner)
+    scores = [weights.get(tag, PLAIN) if tag else len(unescape(text).split()) for tag, text, *_ in row]
+    while True:
+        best, begin, end = _best(scores, marks)
+        held: Counter[Marks] = Counter()
+        for (tag, *_), score, around in zip(row, scores, marks, strict=True):
+            if around and not tag and "" not in around:
+                held[around] += score
+        doubted = {m: n * prod(COMMENT_DOUBT if COMMENTS.search(x) else DOUBT for x in m) for m, n in held.items()}
+        wrapper = max(doubted, key=doubted.get, default=())
+        if not wrapper or doubted[wrapper] <= best:
+            break
+        marks = [tuple(x for x in m if x not in wrapper) if m else m for m in marks]
     lines, block = [], []
-    for tag, text, within in [*row[slice(*region)], ("p", "", False)]:
+    for (tag, text, *_), around in [*zip(row[begin:end], marks[begin:end], strict=True), (("p", ""), ())]:
         if tag:
             name = tag.lstrip("/").split(".")[0]
             if name == "br":
@@ -119,7 +154,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
             elif name not in INLINE:
                 lines.append(" ".join(unescape("".join(block)).split()))
                 block = []
-        elif not within:
+        elif not around:
             block.append(text)
     return "\n".join(filter(None, lines))
 
@@ -128,7 +163,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its length ``n_chars`` for every page of ``pages``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments
-    are left out even where they stand within the region.  Character
+    are left out even where they stand within the region, unless a form or an
+    element with such a name wraps the main text itself.  Character
     references are decoded, white space within a block becomes one space, and
     blocks are joined by one line break.  Missing or empty pages and pages
     without words give an empty text; repeated rows are extracted each.

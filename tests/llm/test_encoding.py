@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from lakeloom.llm.licenses import scan_licenses
 from lakeloom.llm.main_text import extract_main_text, main_text
@@ -101,6 +102,21 @@ def test_main_text(spark):
     assert main_text("<p>" + "word " * 100_000, {}).count("word") == 100_000
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<div class="wrap has-sidebar">', "</div>"), ('<form id="aspnetForm">', "</form>"), ('<div class="elementor-widget-container">', "</div>"),
+    ('<form><div class="widget">', "</div></form>"), ('<div class="related"><article>', "</article></div>"), ('<aside><main>', "</main></aside>"),
+])
+def test_wrappers_named_like_furniture_keep_the_text(opening, closing):
+    text = " ".join(f"word{i}" for i in range(40))
+    page = f'<body><p>Top</p>{opening}<p>{text}</p><div class="sidebar"><p>Other pages</p></div><p>{text}</p>{closing}<div id="comments"><p>{"I disagree " * 90}</p></div></body>'
+    assert main_text(page, {}).removeprefix("Top\n") == f"{text}\n{text}"
+
+
+def test_part_of_an_article_in_a_widget_container():
+    page = '<article><p>one two three four</p><div class="elementor-widget-container"><p>five six</p></div></article><div class="related"><article>Teaser of another text</article></div>'
+    assert main_text(page, {}) == "one two three four\nfive six"
+
+
 def test_top_products_match_brute_force(spark):
     x = np.floor(64 * np.random.default_rng(0).normal(size=(600, 8)))
     x[5:100] = x[4]
