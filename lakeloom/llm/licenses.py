@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lakeloom.llm.arrays import Ranges, blocks, flat, windows, words
 
 BLOCK = 2 << 20
-GRAM = 3  # words per fingerprint
-WINNOW = 3  # one fingerprint is kept of so many in a row
+SHORT = 20  # words up to which a template has fingerprints of two words; longer ones have three
+LONG = 200  # words from which on a template counts as a whole text, which has to share many fingerprints
 BAND = 0.2  # words that may be added or lost, as a share of the template
 COVERED = 0.7
 
@@ -48,27 +48,21 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return Ranges(own).of(start, end), start, end, doc
 
 
-def winnow(grams: np.ndarray) -> np.ndarray:
-    """Positions of the smallest fingerprint of every ``WINNOW`` in a row."""
-    if len(grams) <= WINNOW:
-        return np.array([int(grams.argmin())]) if len(grams) else np.zeros(0, np.int64)
-    rows = np.lib.stride_tricks.sliding_window_view(grams, WINNOW)
-    return np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
-
-
 def align(template: np.ndarray, text: np.ndarray, shift: int) -> list[tuple[int, int]]:
     """Most equal words in order, where ``text`` runs at most a band ahead of or behind ``shift``."""
-    band = max(2, int(BAND * len(template)))
-    rows = np.arange(len(template))[:, None] + shift + np.arange(-band, band + 1)
-    equal = (rows >= 0) & (rows < len(text)) & (text[np.clip(rows, 0, len(text) - 1)] == template[:, None])
-    best = np.zeros((len(template) + 1, 2 * band + 3), np.int64)  # one column of zeros on either side
-    for i in range(len(template) - 1, -1, -1):
-        for k in range(2 * band + 1, 0, -1):
-            best[i, k] = max(best[i, k + 1], best[i + 1, k - 1], best[i + 1, k] + 1 if equal[i, k - 1] else 0)
+    n, band = len(template), max(2, int(BAND * len(template)))
+    width, low = 2 * band + 1, shift - band
+    near = np.zeros(n + width, text.dtype)  # zeros stand beyond the ends of the text
+    a, b = max(low, 0), min(low + n + width, len(text))
+    near[a - low : max(a, b) - low] = text[a : max(a, b)]
+    best = np.zeros((n + 1, width + 2), np.int32)  # one column of zeros on either side
+    for i in range(n - 1, -1, -1):
+        taken = np.where(near[i : i + width] == template[i], best[i + 1, 1:-1] + 1, 0)
+        best[i, 1:-1] = np.maximum.accumulate(np.maximum(taken, best[i + 1, :-2])[::-1])[::-1]
     i, k, pairs = 0, 1, []
-    while i < len(template) and k <= 2 * band + 1 and best[i, k]:
-        if equal[i, k - 1] and best[i, k] == best[i + 1, k] + 1:
-            pairs.append((i, int(rows[i, k - 1])))
+    while i < n and k <= width and best[i, k]:
+        if near[i + k - 1] == template[i] and best[i, k] == best[i + 1, k] + 1:
+            pairs.append((i, low + i + k - 1))
             i += 1
         elif best[i, k] == best[i, k + 1]:
             k += 1
@@ -77,6 +71,11 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> list[tuple[int,
     return pairs
 
 
+def shared_prints(n: int) -> int:
+    """Fingerprints that a covered template of ``n`` words shares at least: one, and in whole texts all but three for each lost word."""
+    return 1 if n <= LONG else n - 2 - 3 * (n - ceil(COVERED * n))
+
+
 def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """Occurrences of license ``templates`` (name to text) in ``documents``.
 
@@ -87,33 +86,57 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None)
     match, among them NULL and empty texts, give no row; repeated rows are
     reported each.
     """
-    known, index = {}, defaultdict(list)
+    names, known, entries = [], [], {2: [], 3: []}
     for name, text in (templates or TEMPLATES).items():
         data = np.frombuffer(text.encode(), np.uint8)
-        known[name], _, _, doc = _words(data, np.array([0, len(data)]))
-        grams, at = windows(known[name], doc, GRAM)
-        for i in winnow(grams):
-            index[int(grams[i])].append((name, int(at[i])))
-    prints = np.array(sorted(index), np.uint64)
+        template, _, _, doc = _words(data, np.array([0, len(data)]))
+        size = 2 if len(template) <= SHORT else 3
+        entries[size] += [(int(g), len(names), int(i)) for g, i in zip(*windows(template, doc, size), strict=True)]
+        names.append(name)
+        known.append(template)
+    index = {}
+    for size, rows in entries.items():
+        rows.sort()
+        index[size] = np.array([g for g, *_ in rows], np.uint64), np.array([t for _, t, _ in rows], np.int64), np.array([i for *_, i in rows], np.int64)
+    least = np.array([shared_prints(len(t)) for t in known])
+
+    def candidates(word: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Documents and templates that share enough fingerprints, with their places in the text and the shifts."""
+        for size, (prints, template, place) in index.items():
+            grams, at = windows(word, doc, size)
+            hits = np.flatnonzero(np.isin(grams, prints))
+            first = np.searchsorted(prints, grams[hits])
+            many = np.searchsorted(prints, grams[hits], "right") - first
+            entry = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            where = np.repeat(at[hits], many)
+            key = doc[where].astype(np.int64) * len(known) + template[entry]
+            order = np.argsort(key, kind="stable")
+            pairs, begin, count = np.unique(key[order], return_index=True, return_counts=True)
+            for i in np.flatnonzero(count >= least[pairs % len(known)]):
+                own = order[begin[i] : begin[i] + count[i]]
+                yield *map(int, divmod(pairs[i], len(known))), where[own], where[own] - place[entry[own]]
 
     def search(own: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
         word, start, end, doc = _words(own, cuts)
-        grams, at = windows(word, doc, GRAM)
-        hits = np.flatnonzero(np.isin(grams, prints))
         first = np.searchsorted(doc, np.arange(len(cuts)))
-        done: dict[tuple[int, str], int] = {}
-        for i in hits:
-            d = int(doc[at[i]])
-            a, b = int(first[d]), int(first[d + 1])
-            for name, place in index[int(grams[i])]:
-                if int(at[i]) < done.get((d, name), -1):
+        for d, t, where, shift in candidates(word, doc):
+            a, b, template = int(first[d]), int(first[d + 1]), known[t]
+            band, ranked = max(2, int(BAND * len(template))), np.sort(shift)
+            near = np.searchsorted(ranked, shift + band, "right") - np.searchsorted(ranked, shift - band)
+            done, tried = -1, set()
+            for i in np.flatnonzero(near >= least[t]):
+                if where[i] < done or int(shift[i]) in tried:
+                    continue
+                tried.add(int(shift[i]))
+                around = word[max(a, shift[i] - band) : min(b, max(a, shift[i] + len(template) + band + 1))]
+                if np.isin(template, around).sum() < COVERED * len(template):
                     continue
-                pairs = align(known[name], word[a:b], int(at[i]) - a - place)
-                if len(pairs) >= COVERED * len(known[name]):
+                pairs = align(template, word[a:b], int(shift[i]) - a)
+                if len(pairs) >= COVERED * len(template):
                     x, y = a + pairs[0][1], a + pairs[-1][1]
-                    done[d, name] = y + 1
+                    done = y + 1
                     text = own[cuts[d] : end[y]].tobytes()
-                    yield d, name, len(pairs) / len(known[name]), len(text[: start[x] - cuts[d]].decode()), len(text.decode()), len(pairs)
+                    yield d, names[t], len(pairs) / len(template), len(text[: start[x] - cuts[d]].decode()), len(text.decode()), len(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,6 +87,15 @@ def test_licenses_with_edits(spark):
     assert 0.8 < got[2].coverage < 1
 
 
+def test_every_covered_short_notice_is_found(spark):
+    """Notices that share no three words in a row with the known wording, and each way to lose one word of five."""
+    rows = [(1, "x Licensed under Apache License 2.0 y"), (2, "Released under an MIT License.")]
+    words = "Released under the MIT License".split()
+    rows += [(10 + i, " ".join(["so", *words[:i], "foo", *words[i + 1 :], "it", "is"])) for i in range(5)]
+    got = {x.doc_id: (x.license, x.matched) for x in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("apache-2.0", 5), 2: ("mit", 4), **{10 + i: ("mit", 4) for i in range(5)}}
+
+
 PAGE = """<html><head><title>x</title></head><body><div class="cookie-notice">We use cookies on this site for all our users</div>
 <header><h2>Site name</h2></header><nav><a href="/">Home</a></nav><main><h1>Title &amp; more</h1><p>First  part&nbsp;with <a href='x>y'>a
 link</a>.<br/>Next</p><aside>Other articles</aside><ul><li>one</li><li>two</li></ul><form>Name <input></form><p>Last &lt;p&gt; part here</p>
