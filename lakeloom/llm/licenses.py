@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from math import ceil
 
 import numpy as np
@@ -24,12 +25,24 @@ TEMPLATES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "mit": "Released under the MIT License.",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
 }
+for _name, _title, _versions in [("gpl", "General", "123"), ("lgpl", "Lesser General", ("2.1", "3")), ("agpl", "Affero General", "3")]:
+    for _v in _versions:
+        _id = f"{_name}-{_v}" if "." in _v else f"{_name}-{_v}.0"
+        TEMPLATES[_id] = f"This work is licensed under the GNU {_title} Public License, version {_v}."
+        TEMPLATES[f"{_id}-notice"] = (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_title} Public License "
+            f"as published by the Free Software Foundation, either version {_v} of the License, or (at your option) any later version."
+        )
+for _terms, _title in {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial", "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _v, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES[f"cc-{_terms}-{_v}"] = f"Licensed under CC {_terms.upper()} {_v}."
+        TEMPLATES[f"cc-{_terms}-{_v}-notice"] = f"This work is licensed under a Creative Commons {_title} {_v} {_kind} License."
+TEMPLATES["mpl-2.0-notice"] = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"
+# Full texts, named after their files.
+TEMPLATES |= {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files("lakeloom.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
 FOUND = "doc_id long, license string, coverage double, start long, `end` long, matched long"
 
 # Upper case folds to lower case, and marks other than points and dashes separate words.
@@ -76,24 +89,37 @@ def shared_prints(n: int) -> int:
     return 1 if n <= LONG else n - 2 - 3 * (n - ceil(COVERED * n))
 
 
+def distinct(found: Iterable[tuple]) -> Iterator[tuple]:
+    """The best of the matches that share most of their span: highest coverage, then most words."""
+    kept: list[tuple] = []
+    for row in sorted(found, key=lambda x: (-x[2], -x[5], x[1])):
+        d, _, _, start, end, _ = row
+        if not any(d == o[0] and 2 * (min(end, o[4]) - max(start, o[3])) > max(end - start, o[4] - o[3]) for o in kept):
+            kept.append(row)
+    return iter(sorted(kept, key=lambda x: (x[0], x[3], x[1])))
+
+
 def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """Occurrences of license ``templates`` (name to text) in ``documents``.
 
     Returns ``doc_id``, ``license``, ``coverage`` (share of the template's
     words found in order), the characters ``start`` to ``end`` they span, and
-    the number of words ``matched``.  Case and punctuation do not count.  Where
-    templates overlap in a document, each is reported.  Documents without a
-    match, among them NULL and empty texts, give no row; repeated rows are
+    the number of words ``matched``.  Case and punctuation do not count.  The
+    version numbers of a notice have to match.  Where several templates match
+    one span, the one with the highest coverage is reported; a notice within a
+    longer text is reported besides it.  Documents without a match, among them NULL and empty texts, give no row; repeated rows are
     reported each.
     """
-    names, known, entries = [], [], {2: [], 3: []}
+    names, known, versions, entries = [], [], [], {2: [], 3: []}
     for name, text in (templates or TEMPLATES).items():
         data = np.frombuffer(text.encode(), np.uint8)
-        template, _, _, doc = _words(data, np.array([0, len(data)]))
+        template, start, end, doc = _words(data, np.array([0, len(data)]))
         size = 2 if len(template) <= SHORT else 3
         entries[size] += [(int(g), len(names), int(i)) for g, i in zip(*windows(template, doc, size), strict=True)]
         names.append(name)
         known.append(template)
+        digits = np.r_[0, np.cumsum((data >= 48) & (data <= 57))]
+        versions.append(set(np.flatnonzero(digits[end] > digits[start]).tolist()) if len(template) <= LONG else set())
     index = {}
     for size, rows in entries.items():
         rows.sort()
@@ -123,25 +149,27 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None)
             a, b, template = int(first[d]), int(first[d + 1]), known[t]
             band, ranked = max(2, int(BAND * len(template))), np.sort(shift)
             near = np.searchsorted(ranked, shift + band, "right") - np.searchsorted(ranked, shift - band)
-            done, tried = -1, set()
-            for i in np.flatnonzero(near >= least[t]):
-                if where[i] < done or int(shift[i]) in tried:
+            spans, tried, whole = [], [], len(template) > LONG
+            hits = np.flatnonzero(near >= least[t])
+            for i in hits[np.argsort(-near[hits], kind="stable")] if whole else hits:
+                at = int(shift[i])
+                if any(x <= where[i] <= y for x, y in spans) or any(abs(at - x) <= (band // 2 if whole else 0) for x in tried):
                     continue
-                tried.add(int(shift[i]))
-                around = word[max(a, shift[i] - band) : min(b, max(a, shift[i] + len(template) + band + 1))]
+                tried.append(at)
+                around = word[max(a, at - band) : min(b, max(a, at + len(template) + band + 1))]
                 if np.isin(template, around).sum() < COVERED * len(template):
                     continue
-                pairs = align(template, word[a:b], int(shift[i]) - a)
-                if len(pairs) >= COVERED * len(template):
+                pairs = align(template, word[a:b], at - a)
+                if len(pairs) >= COVERED * len(template) and versions[t] <= {x for x, _ in pairs}:
                     x, y = a + pairs[0][1], a + pairs[-1][1]
-                    done = y + 1
+                    spans.append((x, y))
                     text = own[cuts[d] : end[y]].tobytes()
                     yield d, names[t], len(pairs) / len(template), len(text[: start[x] - cuts[d]].decode()), len(text.decode()), len(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, (data, offsets) = batch["doc_id"].to_pylist(), flat(batch["text"])
-            rows = [(ids[a + d], *rest) for a, b in blocks(offsets, BLOCK) for d, *rest in search(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])]
+            rows = [(ids[a + d], *rest) for a, b in blocks(offsets, BLOCK) for d, *rest in distinct(search(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))]
             columns = list(zip(*rows, strict=True)) or [()] * 6
             types = {"doc_id": pa.int64(), "license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64(), "matched": pa.int64()}
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from lakeloom.llm.licenses import scan_licenses
+from lakeloom.llm.licenses import TEMPLATES, scan_licenses
 from lakeloom.llm.main_text import extract_main_text, main_text
 from lakeloom.llm.packing import pack_documents, plan_sequences
 from lakeloom.llm.queries import tokenizer_file
@@ -96,6 +96,16 @@ def test_every_covered_short_notice_is_found(spark):
     assert got == {1: ("apache-2.0", 5), 2: ("mit", 4), **{10 + i: ("mit", 4) for i in range(5)}}
 
 
+def test_versions_and_full_texts(spark):
+    names = ["gpl-2.0-full", "gpl-3.0-full", "mpl-2.0-full", "isc-full", "unlicense-full", "bsd-2-clause-full", "bsd-3-clause-full", "mit-full"]
+    rows = [(i, f"Some words before. {TEMPLATES[name]} And after.") for i, name in enumerate(names)]
+    notice = "This work is licensed under the GNU {} Public License, version {}."
+    rows += [(20, notice.format("General", 2)), (21, notice.format("Lesser General", 3)), (22, notice.format("General", 9)), (23, "Licensed under CC BY-NC-SA 4.0.")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [max((x for x in found if x.doc_id == i), key=lambda x: x.matched).license for i in range(len(names))] == names
+    assert sorted((x.doc_id, x.license) for x in found if x.doc_id >= 20) == [(20, "gpl-2.0"), (21, "lgpl-3.0"), (23, "cc-by-nc-sa-4.0")]
+
+
 PAGE = """<html><head><title>x</title></head><body><div class="cookie-notice">We use cookies on this site for all our users</div>
 <header><h2>Site name</h2></header><nav><a href="/">Home</a></nav><main><h1>Title &amp; more</h1><p>First  part&nbsp;with <a href='x>y'>a
 link</a>.<br/>Next</p><aside>Other articles</aside><ul><li>one</li><li>two</li></ul><form>Name <input></form><p>Last &lt;p&gt; part here</p>
