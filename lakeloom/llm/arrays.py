@@ -68,11 +68,11 @@ class Ranges:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document number of every run of bytes other than ASCII white space."""
+def words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document number of every run of bytes other than separators, by default ASCII white space."""
     if len(data) == 0:
         return (np.zeros(0, np.int64),) * 3
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.r_[False, inside[:-1]], np.r_[inside[1:], False]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import licenses, main_text, near_copies, outliers, packing, repeats, sentence_pieces, shards, top_products, toxicity
+from lakeloom.llm import divergence, importance, licenses, main_text, near_copies, outliers, packing, repeats, sentence_pieces, shards, top_products, toxicity
+from lakeloom.llm.common_lines import CommonLines
 from lakeloom.plans.io import read
 
 
@@ -69,3 +70,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     vectors = read(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     return top_products.top_products(vectors, "vec_id % 20 = 0", 20)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten documents hold."""
+    documents = read(spark, data_dir, "documents")
+    left = CommonLines.empty(spark, 10).add(documents).clean(documents)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn to resemble the benchmark's texts."""
+    return importance.importance_sample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
