@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.arrays import Ranges, blocks, flat, mix, windows, words
-from lakeloom.llm.graph import components
+from lakeloom.llm.graph import components, joined
 from lakeloom.llm.scratch import written
 
 WORDS = 5
@@ -181,14 +181,9 @@ def _link_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataF
     few, many = rare.where("few"), rare.where("not few")
     chosen = F.pmod(F.xxhash64("id", "list"), F.lit(1 << 30)) * F.col("n") < PIVOTS * (1 << 30)
     pairs = _across(short, short).unionByName(_across(few, few)).unionByName(_across(many, many.where(chosen)))
-    labels = _joined(labels, _similarity(pairs.distinct(), sketches, sets))
+    labels = joined(labels, _similarity(pairs.distinct(), sketches, sets))
 
     many = _open_lists(many.select("list", "id", "size", "rest"), labels)
     if many.isEmpty():
         return labels
-    return _joined(labels, _similarity(_across(many, many.where("component <> main")).distinct(), sketches, sets))
-
-
-def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` after further ``links``."""
-    return components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+    return joined(labels, _similarity(_across(many, many.where("component <> main")).distinct(), sketches, sets))
