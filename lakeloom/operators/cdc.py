@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.functions.document_patch import patch_document
 from lakeloom.functions.envelope import RECORD_COLUMNS, key_id, mirror_name, with_envelope
 from lakeloom.functions.extended_json import DATE_FIELD, DECIMAL_FIELD, DEFAULT_DECIMAL
 
@@ -181,27 +182,6 @@ def flatten_wrappers(image: Column, schema: T.StructType, decimal_type: T.Decima
     return out
 
 
-def patch_image(before: Column, updated: Column, removed: Column, schema: T.StructType) -> Column:
-    """The full document after a partial update.
-
-    Fields named in ``updated`` (JSON text) take the new value, an explicit NULL
-    included; fields in ``removed`` become NULL; the rest keep the pre-image.
-    """
-    old = F.from_json(before, schema)
-    new = F.from_json(updated, schema)
-    set_names = F.json_object_keys(updated)
-    removed_names = F.coalesce(removed, F.array().cast("array<string>"))
-    fields = []
-    for f in schema.fields:
-        fields.append(
-            F.when(F.array_contains(set_names, f.name), new.getField(f.name))
-            .when(F.array_contains(removed_names, f.name), F.lit(None).cast(f.dataType))
-            .otherwise(old.getField(f.name))
-            .alias(f.name)
-        )
-    return F.struct(*fields)
-
-
 def unwrap_row_change(changes: DataFrame, row_schema: str) -> DataFrame:
     """Snapshot, insert and update records flattened to their new row (``after`` image)."""
     schema = T.StructType.fromDDL(row_schema)
@@ -219,10 +199,13 @@ def unwrap_document_change(changes: DataFrame, doc_schema: str, ops: tuple[str,
 
 
 def apply_document_patch(changes: DataFrame, doc_schema: str) -> DataFrame:
-    """Update records of a collection turned into full rows: pre-image with the patch laid over."""
+    """Update records of a collection turned into full rows: pre-image with the patch laid over.
+
+    Updates may name nested fields and array positions by dotted path.
+    """
     schema = T.StructType.fromDDL(doc_schema)
     parsed = with_envelope(drop_tombstones(changes)).where(F.col("op") == "u")
-    image = patch_image(F.col("before"), F.col("updated_fields"), F.col("removed_fields"), schema)
+    image = patch_document(F.col("before"), F.col("updated_fields"), F.col("removed_fields"), schema)
     return parsed.select("offset", "key", *flatten_wrappers(image, schema))
 
 
@@ -247,7 +230,7 @@ def image_of(spec: MirrorSpec, schema: T.StructType) -> Column:
     op = F.col("op")
     if spec.kind == "row":
         return F.from_json(F.when(op == "d", F.col("before")).otherwise(F.col("after")), schema)
-    patched = patch_image(F.col("before"), F.col("updated_fields"), F.col("removed_fields"), schema)
+    patched = patch_document(F.col("before"), F.col("updated_fields"), F.col("removed_fields"), schema)
     return (
         F.when(op.isin("r", "c"), F.from_json(F.col("after"), schema))
         .when(op == "u", patched)
