@@ -14,7 +14,7 @@ more in the exchange than any other key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from lakeloom.functions.extended_json import DATE_FIELD, DECIMAL_FIELD, DEFAULT_
 ROW_METADATA = ("__op", "__table", "__source_ts_ms", "__db", "__deleted", "__source_ts")
 DOCUMENT_METADATA = ("__deleted", "__op", "__collection", "__source_ts_ms", "__db", "__source_ts")
 CHANGE_OPS = ("r", "c", "u", "d")
+MOST_ADDED_FIELDS = 1000
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,17 @@ class MirrorSpec:
     ``row_schema`` is the image as it appears in the change record; document
     images may hold Extended JSON wrappers, which the mirror flattens (dates to
     epoch milliseconds, decimals to ``decimal(38,3)``).
+
+    A mirror gains a text column for each field that its source adds later.  With
+    ``fixed`` it keeps the columns of ``row_schema`` and ignores other fields, which
+    suits collections whose documents use ids or free text as field names.
     """
 
     topic: str
     kind: str  # "row" for relational sources, "document" for document sources
     key: str
     row_schema: str
-    extra_fields: tuple[str, ...] = field(default=())
+    fixed: bool = False
 
     @property
     def table_name(self) -> str:
@@ -279,12 +284,15 @@ def latest_changes(changes: DataFrame, topics: tuple[str, ...] = LISTED_TOPICS)
     return newest.select("topic", "key_id", "op", F.col("ts_ms").alias("source_ts_ms"), "offset")
 
 
-def mirror_rows(newest: DataFrame, spec: MirrorSpec, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+def mirror_rows(
+    newest: DataFrame, spec: MirrorSpec, extra_fields: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Build mirror rows (delete markers included) from the newest change of each key.
 
     Columns: the row fields, the metadata in the source kind's order, then any
-    ``extra_fields`` (columns the source added later, read as text), and the
-    log position ``__offset``/``__partition`` for ordering against later changes.
+    ``extra_fields`` (columns the source added later, read as text), the
+    log position ``__offset``/``__partition`` for ordering against later changes, and
+    the columns of ``newest`` named in ``keep``.
     """
     schema = spec.schema
     extra = tuple(f for f in extra_fields if f not in schema.fieldNames())
@@ -309,6 +317,7 @@ def mirror_rows(newest: DataFrame, spec: MirrorSpec, extra_fields: tuple[str, ..
         *[F.col("_image").getField(f).alias(f) for f in extra],
         F.col("offset").alias("__offset"),
         F.col("partition").alias("__partition"),
+        *keep,
     )
 
 
@@ -372,20 +381,34 @@ def discover_fields(changes: DataFrame) -> DataFrame:
     )
 
 
-def new_fields(changes: DataFrame, spec: MirrorSpec) -> list[str]:
-    """Payload fields of ``spec``'s topic that its row schema lacks, in order of first appearance.
+def added_fields(keyed: DataFrame, specs: tuple[MirrorSpec, ...]) -> dict[str, list[str]]:
+    """Per topic the fields that its mirror's row schema lacks, in order of first appearance.
 
-    The list is a handful of column names, so bringing it to the driver is safe.
+    ``keyed`` holds changes with envelope columns.  Fields come from the images and
+    from the names in updates, of which a dotted path counts as its first part.
+    Mirrors with a ``fixed`` schema are left out.  Each field becomes a column, so
+    more than ``MOST_ADDED_FIELDS`` names raise an error instead of reaching the driver.
     """
-    known = set(spec.schema.fieldNames())
-    found = (
-        discover_fields(changes.where(F.col("topic") == spec.topic))
-        .where(~F.col("field").isin(*known))
-        .orderBy("first_offset", "field")
-        .select("field")
-        .collect()
-    )
-    return [r["field"] for r in found]
+    new = F.lit(False)
+    for spec in specs:
+        if not spec.fixed:
+            new = new | ((F.col("topic") == spec.topic) & ~F.col("field").isin(*spec.schema.fieldNames()))
+    updated = F.transform(F.json_object_keys("updated_fields"), lambda n: F.split_part(n, F.lit("."), F.lit(1)))
+    names = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in (F.json_object_keys(F.coalesce("after", "before")), updated)])
+    found = keyed.select("topic", "offset", F.explode(names).alias("field")).where(new)
+    first = found.groupBy("topic", "field").agg(F.min("offset").alias("first")).limit(MOST_ADDED_FIELDS + 1).collect()
+    if len(first) > MOST_ADDED_FIELDS:
+        raise ValueError(f"more than {MOST_ADDED_FIELDS} new fields, such as {first[0]['field']!r} in {first[0]['topic']}: give its mirror a fixed schema")
+    out: dict[str, list[str]] = {}
+    for row in sorted(first, key=lambda r: (r["first"], r["field"])):
+        out.setdefault(row["topic"], []).append(row["field"])
+    return out
+
+
+def new_fields(changes: DataFrame, spec: MirrorSpec) -> list[str]:
+    """Fields of ``spec``'s topic that its row schema lacks, in order of first appearance."""
+    keyed = keyed_changes(changes, (spec.topic,), dedupe=False)
+    return added_fields(keyed, (spec,)).get(spec.topic, [])
 
 
 def route_names(changes: DataFrame) -> DataFrame:

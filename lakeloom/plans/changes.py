@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.envelope import key_id
 from lakeloom.functions.extended_json import epoch_millis_to_timestamp as to_timestamp_column
-from lakeloom.operators import cdc, change_log, history
+from lakeloom.operators import cdc, change_log, drift, history
 from lakeloom.plans.io import read
 from lakeloom.session import run_folder, warehouse_root
 from lakeloom.sources import tables
@@ -183,6 +183,18 @@ def version_diff(spark: SparkSession, data_dir: str, first: date = AS_OF_VERSION
     return history.version_diff(a, b, "shipment_id", ["order_id", "date_created", "status"])
 
 
+def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that a shipment has had, with the time over which it held."""
+    keyed = cdc.keyed_changes(changes(spark, data_dir), (cdc.SHIPMENTS.topic,), dedupe=False)
+    return history.validity_periods(cdc.mirror_rows(keyed, cdc.SHIPMENTS), "shipment_id", ["order_id", "date_created", "status"])
+
+
+def mirror_vs_export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose mirror row disagrees with their latest batch export, and in which fields."""
+    log, exported = changes(spark, data_dir), read(spark, data_dir, "inventory_exports")
+    return drift.mirror_drift(log, exported, (cdc.DOCUMENT_ORDERS, cdc.DOCUMENT_PRODUCTS, cdc.DOCUMENT_CUSTOMERS))
+
+
 def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each mirror's history into its live rows at a new location and report the replace."""
     dest = run_folder(spark, "compact", f"{warehouse_root(spark)}/compacted")

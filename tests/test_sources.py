@@ -104,3 +104,20 @@ def test_a_table_can_replace_itself(spark):
     tables.table_replace(spark.range(5), "replace_test.numbers", root)
     again = tables.table_replace(spark.table("replace_test.numbers").where("id > 2"), "replace_test.numbers", root)
     assert again.count() == 2
+
+
+def test_documents_become_a_table_with_the_schema_found(spark):
+    # made-up files: one of 21 MB, mixed types, a field of one document alone, and files that hold no single object
+    long = "x" * 21_000_000
+    texts = ['{"_id": 1, "size": 5.0,\n "zip": 5200, "tags": []}', '\ufeff {"_id": 2, "size": 7, "zip": "0520", "at": {"y": 1, "x": "a"}}',
+             f'{{"_id": 3, "note": "{long}", "size": null}}', '{"_id": 4} {"_id": 5}', '{"_id": NaN}', "", None, '{"_id": 6']
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "file_name string, content string")
+    root = tempfile.mkdtemp(prefix="documents-")
+    table = json_files.load_documents(files, "people_test.good", f"{root}/good", "people_test.bad", f"{root}/bad")
+    got = {r["column_name"]: (r["data_type"], r["row_count"], r["non_null_count"]) for r in tables.column_profile(table, "t").collect()}
+    assert got == {"_id": ("bigint", 3, 3), "at": ("struct<x:string,y:bigint>", 3, 1), "note": ("string", 3, 1), "size": ("double", 3, 2),
+                   "tags": ("array<string>", 3, 1), "zip": ("string", 3, 2)}
+    assert table.where("_id = 3").select(F.length("note")).first()[0] == len(long)
+    assert {r["file_name"] for r in spark.table("people_test.bad").collect()} == {"3", "4", "5", "6", "7"}
+    none = json_files.load_documents(files.where("content is null"), "people_test.good", f"{root}/good", "people_test.bad", f"{root}/bad")
+    assert none.count() == 0
