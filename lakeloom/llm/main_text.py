@@ -41,6 +41,16 @@ FURNITURE_WORD = (
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommend\w*"
 )
 FURNITURE_NAME = re.compile(rf"(?:^|\s)(?:(?:{FURNITURE_WORD}|widget)(?:$|[\s_-])|(?!(?:has|with|without|no)[_-])\S*[_-](?:{FURNITURE_WORD})(?:$|\s))", re.I)
+# Adverts, notices and comments, which are no part of an article.  Other names may belong to its own sections, such as
+# "related-work" or "share-price": within an article they count only together with links or a tag weight.
+FOREIGN_NAME = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor(?:ed|s)?|promo(?:tion)?|comments?|replies|disqus|cookies?|consent|newsletter|subscribe|popup|modal)"
+    r"(?:[_-](?:area|banner|bar|block|box|container|form|list|notice|section|signup|slot|thread|unit|wrapper))?(?:$|\s)",
+    re.I,
+)
+TEXT_ELEMENTS = {"h1", "h2", "h3", "h4", "h5", "h6", "table", "caption", "thead", "tbody", "tfoot", "tr", "th", "td", "pre", "figure", "figcaption", "blockquote", "dl", "dt", "dd"}
+LINKED = 0.5  # share of linked words from which a doubtful part of an article is a list of links
+FOREIGN_WEIGHT = -5.0  # weight of tags that hardly occur in main text
 COMMENTS = re.compile(r"comment|replies|disqus", re.I)
 DOUBT = 0.5  # what a word counts for within a form or an element with a furniture name, against the text outside
 COMMENT_DOUBT = 0.02  # the same for comments, which are often longer than the text
@@ -76,7 +86,7 @@ def tokens(html: str) -> Iterator[Token]:
             if name in FURNITURE or name == "header" and not region:
                 mark: Marks = ("",)
             else:
-                mark = (label,) if name == "form" or name not in REGION | {"html", "body"} and marks and FURNITURE_NAME.search(marks) else ()
+                mark = (label,) if name == "form" or name not in REGION | TEXT_ELEMENTS | {"html", "body"} and marks and FURNITURE_NAME.search(marks) else ()
             outer, inner = (outer + inner, ()) if name in REGION else (outer, inner + mark)
     if at < len(html):
         yield "", html[at:], outer, inner
@@ -100,7 +110,9 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_weights(pages: DataFrame) -> dict[str, float]:
     """Weight of each tag from the pages whose markup names the main region: below zero, far below for furniture."""
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
-    sample = labelled.orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE).select("html")
+    labelled = labelled.select("html", F.xxhash64("page_id").alias("order"))
+    last = labelled.select("order").orderBy("order").limit(SAMPLE).agg(F.max("order")).first()[0]
+    sample = labelled.where(F.col("order") <= F.lit(last).cast("long")).select("html")
     counts = sample.mapInArrow(_tag_counts, "tag string, inner long, outer long").groupBy("tag").agg(F.sum("inner").alias("inner"), F.sum("outer").alias("outer"))
     common = counts.where("inner + outer >= 5").orderBy(F.desc(F.col("inner") + F.col("outer")), "tag").limit(5_000)
     return {r.tag: min(PLAIN, STRENGTH * log((r.inner + 1) / (r.outer + 1))) for r in common.collect()}
@@ -119,19 +131,37 @@ def _best(scores: list[float], marks: list[Marks]) -> tuple[float, int, int]:
     return best, *region
 
 
+def _own_parts(row: list[Token], weights: dict[str, float]) -> set[str]:
+    """Labels with a furniture name that belong to an article: neither foreign to it by name or weight, nor mostly links."""
+    words, linked, depth = Counter(), Counter(), 0
+    for tag, text, _, inner in row:
+        if tag.lstrip("/").split(".")[0] == "a":
+            depth = max(0, depth + (-1 if tag[0] == "/" else 1))
+        elif not tag and inner:
+            n = len(unescape(text).split())
+            for label in {*inner} - {""}:
+                words[label] += n
+                linked[label] += n if depth else 0
+    foreign = lambda label: FOREIGN_NAME.search(label.partition(".")[2]) or weights.get(label, PLAIN) <= FOREIGN_WEIGHT
+    return {label for label, n in words.items() if label.split(".")[0] != "form" and linked[label] < LINKED * n and not foreign(label)}
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """Text of the best region, one line per block.
 
     Forms and elements with a furniture name are left out only while the text
     outside outweighs theirs: some wrap the whole page.  Where an article or
-    main element stands free of furniture, that holds only within it.
+    main element stands free of furniture, that holds only within it, and there
+    a name alone is no reason to leave out a part, unless it says advert, notice or comments.
     """
     row = list(tokens(html or ""))
     named = any(not outer and not inner and tag.split(".")[0] in REGION for tag, _, outer, inner in row)
-    marks, depth = [], 0
+    marks, depth, own = [], 0, _own_parts(row, weights) if named else set()
     for tag, _, outer, inner in row:
         if tag.lstrip("/").split(".")[0] in REGION:
             depth += -1 if tag[0] == "/" else 1
+        if depth and own:
+            inner = tuple(label for label in inner if label not in own)
         marks.append(("",) if named and (outer or inner and not depth) else inner)
     scores = [weights.get(tag, PLAIN) if tag else len(unescape(text).split()) for tag, text, *_ in row]
     while True:
@@ -169,6 +199,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks are joined by one line break.  Missing or empty pages and pages
     without words give an empty text; repeated rows are extracted each.
     Without any page that names its main region, all tags weigh the same.
+
+    Tag weights are learned from the ``SAMPLE`` (2,000) pages with the smallest hash
+    of their id among those that name it, for the 5,000 most common tags.
     """
     weights = learn_weights(pages)
 

@@ -136,6 +136,18 @@ def test_part_of_an_article_in_a_widget_container():
     assert main_text(page, {}) == "one two three four\nfive six"
 
 
+def test_parts_of_an_article_with_furniture_names_stay():
+    """Made-up article whose own sections carry names of page furniture, as generated heading ids do."""
+    page = """<nav><a href="/">Home</a></nav><article><div class="article-header"><h1>Sharing</h1></div><p>Some words to begin with.</p>
+    <h2 id="related-work">Related work</h2><section id="related-work-1"><p>Others have <a href="x">written</a> about this before.</p></section>
+    <section id="ad-hoc-networks"><h2 id="comments">Comments on the proof</h2><p>It holds.</p></section>
+    <table class="share-price"><tr><td>Price</td><td>12</td></tr></table>
+    <div class="related"><a href="1">Another article</a> <a href="2">A third one</a></div><div class="ad">Buy this now, it is cheap</div>
+    <div class="newsletter-signup"><h3>Get our mails</h3></div><section id="comments"><p>I disagree with all of it</p></section></article><footer>us</footer>"""
+    want = "Sharing\nSome words to begin with.\nRelated work\nOthers have written about this before.\nComments on the proof\nIt holds.\nPrice\n12"
+    assert main_text(page, {}) == want
+
+
 def test_top_products_match_brute_force(spark):
     x = np.floor(64 * np.random.default_rng(0).normal(size=(600, 8)))
     x[5:100] = x[4]
