@@ -1,16 +1,17 @@
 """Encode texts into SentencePiece ids and back, by a streaming Viterbi search.
 
-The best segmentation is the one with the highest sum of piece scores.  The
-search keeps a window no longer than the longest piece.  Whenever all paths
-that are still alive lead back to one boundary, everything before it is final:
-its ids are committed and the window moves on, so memory does not depend on
-the length of a text.
+The model merges pairs of pieces, best score first.  A row of pieces is what it
+makes of a text if merging would leave each piece and the one before it as they
+are.  So for every boundary just one last piece comes into question, and the
+search finds it from the boundaries before.  It keeps a window no longer than the
+longest piece.  Whenever all paths that are still alive lead back to one
+boundary, everything before it is final: its ids are committed and the window
+moves on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+NEVER = float("-inf")
 RUNS_KEPT = 700_000
+PAIRS_KEPT = 2_000_000
 ENCODED = "doc_id long, ids array<int>, n_ids long, exact boolean"
 
 
@@ -31,14 +34,15 @@ class Pieces:
         source = SentencePieceProcessor(model_proto=model)
         plain = [i for i in range(source.vocab_size()) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))]
         self.names = [source.id_to_piece(i) for i in range(source.vocab_size())]
-        self.ids = {self.names[i]: (i, source.get_score(i)) for i in plain}
+        self.ids = {self.names[i]: i for i in plain}
+        self.scores = {self.names[i]: source.get_score(i) for i in plain}
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(source.vocab_size()) if source.is_byte(i)}
         self.longest = max(map(len, self.ids))
-        # Every beginning of a piece, with its ids and score where it is a piece itself.
+        # Every beginning of a piece, with its ids where it is a piece itself.
         self.begins: dict[str, tuple | None] = {p[:n]: None for p in self.ids for n in range(1, len(p))}
-        self.begins |= {p: ((i,), s) for p, (i, s) in self.ids.items()}
+        self.begins |= {p: (i,) for p, i in self.ids.items()}
         self.unknown = source.unk_id()
-        self.penalty = min(s for _, s in self.ids.values()) - 10.0  # for a character that no piece holds
+        self.pairs: dict[tuple[str, str], bool] = {}
         # Where no piece has a space mark after another character, every path has a boundary before a word.
         self.split = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.runs: dict[str, bytes] = {}
@@ -52,40 +56,57 @@ class Pieces:
     def fallback(self, character: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
 
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text: merges the pair with the best score, the first of equals, until none is left."""
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            scores[max(at - 1, 0) : at + 2] = [score(parts[i] + parts[i + 1], NEVER) for i in (at - 1, at) if 0 <= i < len(parts) - 1]
+        return parts
+
+    def _lasts(self, pair: tuple[str, str]) -> bool:
+        """Whether merging leaves the second piece after the first (empty at the start) as it is."""
+        if len(self.pairs) >= PAIRS_KEPT:
+            self.pairs.clear()
+        lasts = self.pairs[pair] = self.merged(pair[0] + pair[1]) == [p for p in pair if p]
+        return lasts
+
     def search(self, text: str) -> Iterator[int]:
-        """Ids of the best segmentation, committed as soon as they are final."""
-        longest, begins = self.longest, self.begins
-        done, score, back, ids = 0, [0.0], [0], [()]  # by boundary, counted from the last final one
-        for start in range(len(text)):
+        """Ids of ``text``, committed as soon as they are final."""
+        longest, begins, known, size = self.longest, self.begins, self.pairs.get, len(text)
+        done, last, back, ids = 0, [""], [0], [()]  # by boundary, counted from the last final one
+        for start in range(size):
             at = start - done
-            final = 0
             if at >= longest:  # a full window: look for a boundary that all paths share
-                if len(score) == at + 1:
+                final = 0
+                if len(last) == at + 1:
                     final = at  # no piece crosses this one
                 elif at % longest == 0:
                     final = self._meet(back, at)
-            if final:
-                yield from self._path(back, ids, final)
-                done, at = done + final, at - final
-                lowest = score[final]
-                score, ids = [s - lowest for s in score[final:]], ids[final:]
-                back = [max(0, b - final) for b in back[final:]]
-            own, known = score[at], len(score)
-            if text[start] not in self.ids:
-                piece = (self.fallback(text[start]), self.penalty)
-            else:
-                piece = begins[text[start]]
-            for end in range(at + 1, at + 1 + min(longest, len(text) - start)):
-                if end == known:
-                    score.append(-inf)
+                if final:
+                    yield from self._path(back, ids, final)
+                    done, at = done + final, at - final
+                    last, ids = last[final:], ids[final:]
+                    back = [max(0, b - final) for b in back[final:]]
+            before, name, end = last[at], text[start], start + 1
+            piece = begins[name] if name in self.ids else self.fallback(name)
+            while piece != 0:
+                to = end - done
+                if to == len(last):
+                    last.append(None)
                     back.append(at)
                     ids.append(())
-                    known += 1
-                if piece and own + piece[1] > score[end]:
-                    score[end], back[end], ids[end] = own + piece[1], at, piece[0]
-                piece = begins.get(text[start : done + end + 1], 0)
-                if piece == 0:
+                if piece and last[to] is None:
+                    lasts = known((before, name))
+                    if lasts or lasts is None and self._lasts((before, name)):
+                        last[to], back[to], ids[to] = name, at, piece
+                if end == size:
                     break
+                end += 1
+                name = text[start:end]
+                piece = begins.get(name, 0)
         yield from self._path(back, ids, len(text) - done)
 
     @staticmethod
@@ -109,6 +130,8 @@ class Pieces:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``; runs between boundaries that every path shares are looked up once."""
+        if not text:
+            return np.zeros(0, np.int32)
         marked = SPACE + text.replace(" ", SPACE)
         if not self.split:
             return np.fromiter(self.search(marked), np.int32)
@@ -138,11 +161,12 @@ class Pieces:
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``ids``, their number ``n_ids``, and ``exact``: whether decoding gives the text back.
 
-    No normalisation is applied: case, white space and line breaks stay, and
+    The ids are those of the model's own encoder for byte-pair models.  No normalisation is applied: case, white space and line breaks stay, and
     characters without a piece become byte pieces.  ``exact`` is false only
     for texts that hold the space mark U+2581 itself, or where the model has
-    no byte pieces.  NULL text gives NULL ids, an empty text the ids of a lone
-    space mark; repeated rows are encoded each.
+    no byte pieces.  NULL text gives NULL ids, an empty text no ids; repeated rows are
+    encoded each, and an empty table gives no rows.  The search itself needs memory
+    for one window, but a document's text and ids are held whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,32 +45,24 @@ def test_plan_uses_every_length():
     assert plan_sequences(np.zeros(129, np.int64), 128) == []
 
 
-def best_score(pieces, text):
-    text = SPACE + text.replace(" ", SPACE)
-    best = [0.0] + [float("-inf")] * len(text)
-    for end in range(1, len(text) + 1):
-        for start in range(end):
-            if text[start:end] in pieces.ids:
-                best[end] = max(best[end], best[start] + pieces.ids[text[start:end]][1])
-        if text[end - 1] not in pieces.ids:
-            best[end] = max(best[end], best[end - 1] + pieces.penalty)
-    return best[-1]
-
-
-def test_pieces_are_the_best_and_decode_to_the_text(spark):
+def test_pieces_are_those_of_the_model_and_decode_to_the_text(spark, small_dir):
+    from sentencepiece import SentencePieceProcessor
+
     model = tokenizer_file("piece_bpe_32k.model")
-    pieces, r = Pieces(model), random.Random(1)
-    scores = {i: s for i, s in pieces.ids.values()}
-    texts = ["", " ", "a  b ", "\n\nx\ty", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"]
+    pieces, own, r = Pieces(model), SentencePieceProcessor(model_proto=model), random.Random(1)
+    texts = ["", " ", "a  b ", "\n\nx\ty", "a" * 63, " " * 45, "=" * 100 + "-" * 77, "日本語 ☃ " * 9]
     texts += ["".join(r.choice("ab the ing é\n  ") for _ in range(r.randint(1, 50))) for _ in range(150)]
+    texts += ["".join(r.choices(["er", "est", "tion", " ", "S", "s", "ss", "0", "00", "__", "."], k=40)) for _ in range(150)]
+    texts += [x.text for x in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).where("text is not null").collect()]
     for text in texts:
         ids = pieces.encode(text)
+        assert ids.tolist() == own.encode(text)
         assert pieces.decode(ids) == text
-        if not set(ids) & set(pieces.bytes.values()):
-            assert abs(sum(scores[i] for i in ids) - best_score(pieces, text)) < 1e-3
+        assert list(pieces.search(SPACE + text[:300].replace(" ", SPACE))) == own.encode(text[:300]) or not text  # without splitting at spaces
     rows = [(1, None), (2, ""), (None, "☃ a"), (3, "b " * 20_000)]
     got = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert [x.exact for x in got] == [None, True, True, True]
+    assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
 
 
 def test_licenses_with_edits(spark):
