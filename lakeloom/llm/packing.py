@@ -19,45 +19,119 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.arrays import Ranges, blocks, flat, words
 from lakeloom.llm.ranks import numbered
 from lakeloom.llm.scratch import written
 
 END = 1
-WHITE = str.maketrans({c: " " for c in "\t\n\x0b\x0c\r"})
-WORDS_KEPT = 300_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+BLOCK = 8 << 20  # bytes of text that are tokenized at once
+WORDS_KEPT = 2_000_000
+JOINED = 2_000  # words that the tokenizer sees as one text
+WORD_END = "</w>"
+LETTER = np.zeros(256, bool)
+LETTER[65:91] = LETTER[97:123] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+WHOLE = np.ones(256, bool)  # bytes that keep a word in one part: apostrophes, marks of special tokens, controls, other alphabets
+WHOLE[32:127] = False
+WHOLE[[39, 60, 62, 124]] = True
 Pattern = tuple[int, ...]
 
 
-class WordIds(dict):
-    """Token ids of words: the vocabulary splits at white space, so a word's ids never depend on its neighbours."""
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of words whose tokens never depend on their neighbours: text with A-Z in lower case, start, end and document.
+
+    The vocabulary splits at white space and, within plain ASCII words, between
+    letters and everything else.  Other words stay whole and as they are written.
+    """
+    start, end, doc = words(data, offsets)
+    sums = np.r_[0, np.cumsum(WHOLE[data])]
+    whole = sums[end] > sums[start]
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[start[~whole]] = 1
+    np.subtract.at(inside, end[~whole], 1)
+    plain = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    letter = LETTER[data]
+    cut = plain.copy()
+    cut[1:] &= letter[1:] != letter[:-1]
+    cut[start] = True
+    first = np.flatnonzero(cut)
+    word = np.searchsorted(start, first, "right") - 1
+    last = np.minimum(np.r_[first[1:], len(data)], end[word])
+    return np.where(plain, LOWER[data], data), first, last, doc[word]
+
+
+class WordIds:
+    """Token ids of word parts.  Each distinct part goes through the tokenizer once, as long as it is remembered."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_str(tokenizer)
+        vocabulary = self.encoder.get_vocab()
+        self.ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
+        self.ends[[i for word, i in vocabulary.items() if word.endswith(WORD_END)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and which part each is
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # ids of all parts end to end
+
+    def encode(self, parts: list[str]) -> list[np.ndarray]:
+        """Ids of each part.  Plain words are joined; where each ends shows in the ids."""
+        found: list[np.ndarray | None] = [None] * len(parts)
+        plain = [i for i, part in enumerate(parts) if part.isalpha()]
+        groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+        for group, result in zip(groups, self._ids([" ".join(parts[i] for i in g) for g in groups])):
+            bounds = np.flatnonzero(self.ends[result]) + 1
+            if len(bounds) == len(group):  # else a letter is split by the tokenizer's own rules
+                for i, ids in zip(group, np.split(result, bounds)):
+                    found[i] = ids
+        left = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(left, self._ids([parts[i] for i in left])):
+            found[i] = ids
+        return found
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def of(self, text: str) -> np.ndarray:
-        words = text.translate(WHITE).split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > WORDS_KEPT:
-            self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
+    def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the offsets between the texts."""
+        text, start, end, doc = word_parts(data, offsets)
+        keys, first, which = np.unique(Ranges(text).of(start, end), return_index=True, return_inverse=True)
+        if len(self.keys) + len(keys) > WORDS_KEPT:
+            self.forget()
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if new.any():
+            raw = text.tobytes()
+            fresh = self.encode([raw[start[i] : end[i]].decode(errors="replace") for i in first[new]])
+            place = np.r_[self.place, len(self.place) + np.arange(len(fresh))]
+            merged = np.r_[self.keys, keys[new]]
+            order = np.argsort(merged)
+            self.keys, self.place = merged[order], place[order]
+            self.ids = np.concatenate([self.ids, *fresh])
+            self.bounds = np.r_[self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in fresh])]
+        part = self.place[np.searchsorted(self.keys, keys)][which]
+        size = self.bounds[part + 1] - self.bounds[part]
+        to = np.cumsum(size)
+        ids = self.ids[np.repeat(self.bounds[part] - to + size, size) + np.arange(size.sum())]
+        return ids, np.r_[0, to][np.searchsorted(doc, np.arange(len(offsets)))]
 
 
 def _cut(tokenizer: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer)
+        words_of = WordIds(tokenizer)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = np.append(ids.of(text.as_py() or ""), np.uint32(END)).astype("<u4")
-                for piece, start in enumerate(range(0, len(tokens), size)):
-                    part = tokens[start : start + size]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
+            rows, docs = [], batch["doc_id"].to_pylist()
+            data, offsets = flat(batch["text"])
+            for a, b in blocks(offsets, BLOCK):
+                ids, bounds = words_of.of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                for doc, first, last in zip(docs[a:b], bounds, bounds[1:]):
+                    tokens = np.append(ids[first:last], np.uint32(END)).astype("<u4")
+                    for piece, start in enumerate(range(0, len(tokens), size)):
+                        part = tokens[start : start + size]
+                        rows.append((doc, piece, start, len(part), zlib.crc32(part)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32")

@@ -37,6 +37,24 @@ def test_packing_keeps_every_token_once(spark):
     assert len(sequences) <= 1.02 * -(-sum(x.length for x in got) // 256) + 1
 
 
+def test_word_ids_are_those_of_the_whole_text(spark, small_dir):
+    """Odd made-up texts and whole sample documents, with parts remembered from one block to the next."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from lakeloom.llm.arrays import flat
+    from lakeloom.llm.packing import WordIds
+
+    source, r = tokenizer_file("word_bpe_49k.json").decode(), random.Random(2)
+    tokenizer, ids = Tokenizer.from_str(source), WordIds(source)
+    odd = ["Don't", "we'LL", "x<|endoftext|>y", "<|ENDOFTEXT|>", "İI", "e\u0301a", "\u0958x", "ΑΣ", "a\x00b\x7fc", "12,5%", "A.B-c_d", "ﬁne", "\u00a0z", "a\u2003b", "日本語!", "'s", "<b>", "...", "\x1f", "🙂ok"]
+    texts = [None, "", " "] + ["".join(r.choice(odd) + r.choice(["", " ", "\n", "."]) for _ in range(r.randint(1, 9))) for _ in range(600)]
+    texts += [x.text for x in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).collect()]
+    for part in (texts[:300], texts[300:], texts[:50], []):
+        got, bounds = ids.of(*flat(pa.array(part, pa.string())))
+        assert [got[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in part]
+
+
 def test_plan_uses_every_length():
     counts = np.bincount(np.random.default_rng(0).integers(1, 129, 5000), minlength=129)
     plan = plan_sequences(counts, 128)
