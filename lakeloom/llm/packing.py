@@ -25,8 +25,8 @@ from lakeloom.llm.scratch import written
 
 END = 1
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-BLOCK = 8 << 20  # bytes of text that are tokenized at once
-WORDS_KEPT = 2_000_000
+BLOCK = 2 << 20  # bytes of text that are tokenized at once
+WORDS_KEPT = 1_000_000
 JOINED = 2_000  # words that the tokenizer sees as one text
 WORD_END = "</w>"
 LETTER = np.zeros(256, bool)
