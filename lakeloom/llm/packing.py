@@ -10,9 +10,11 @@ from its number among the pieces of its length.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -119,9 +121,22 @@ class WordIds:
         return ids, np.r_[0, to][np.searchsorted(doc, np.arange(len(offsets)))]
 
 
+def kept_word_ids(tokenizer: str) -> WordIds:
+    """One ``WordIds`` for each worker process.
+
+    Spark loads this module anew for every task, so what should last is held in a
+    module of its own.  It saves later tasks the common words, and a tokenizer
+    does not give back all of its memory when it is dropped.
+    """
+    kept = sys.modules.setdefault("lakeloom_kept_words", ModuleType("lakeloom_kept_words"))
+    if getattr(kept, "source", None) != tokenizer:
+        kept.source, kept.word_ids = tokenizer, WordIds(tokenizer)
+    return kept.word_ids
+
+
 def _cut(tokenizer: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = WordIds(tokenizer)
+        words_of = kept_word_ids(tokenizer)
         for batch in batches:
             rows, docs = [], batch["doc_id"].to_pylist()
             data, offsets = flat(batch["text"])
