@@ -8,6 +8,7 @@ write; nothing is appended.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +161,56 @@ def parquet_partition_stats(spark: SparkSession, path: str, by: list[str]) -> Da
     )
 
 
+def catalog_locations(spark: SparkSession) -> DataFrame:
+    """``(location)`` of every table in the catalog, one row per table."""
+    found = []
+    for namespace in spark.catalog.listDatabases():
+        tables = spark.sql(f"SHOW TABLE EXTENDED IN {quote(namespace.name)} LIKE '*'").where("not isTemporary")
+        found.append(tables.select(F.regexp_extract("information", r"(?m)^Location: (.+)$", 1).alias("location")))
+    return reduce(DataFrame.unionByName, found).where("location <> ''")
+
+
+def _plain_path(path: F.Column) -> F.Column:
+    """A path in one spelling: ``file:///a``, ``file:/a`` and ``/a`` are the same folder."""
+    return F.regexp_replace(F.regexp_replace(path, r"^(file:)?/+", "/"), r"/+$", "")
+
+
+def unreferenced_table_files(spark: SparkSession, root: str, as_of: datetime, retention: timedelta) -> DataFrame:
+    """Per table folder below ``root``: rows that the catalog still reads, and what replaced or dropped versions left behind.
+
+    Every version of a table lies in its own folder.  A data file is in use if one
+    of the folders above it is the location of a table in the catalog; other files
+    count as unreferenced once they are older than ``retention`` before ``as_of``,
+    which spares those of a write under way.  Nothing is changed or removed.
+    """
+    listing = storage_listing(spark, root, "*.parquet").withColumn("path", _plain_path(F.col("file_path")))
+    parts = F.split("path", "/")
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    used = (
+        listing.select("path", F.explode(folders).alias("location"))
+        .join(catalog_locations(spark).select(_plain_path(F.col("location")).alias("location")), "location", "left_semi")
+        .select("path").distinct().withColumn("used", F.lit(True))
+    )
+    # rows are counted from file footers; a file without rows does not appear
+    stored = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(root)
+    rows = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    # the file's metadata names it as a URI, in which only a plus sign is not escaped
+    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    files = (
+        listing.join(used, "path", "left")
+        .join(rows.select(_plain_path(decoded).alias("path"), "rows"), "path", "left")
+        .withColumn("table_name", F.regexp_extract("path", r"([^/]+)/v-[0-9a-f]{32}/", 1))
+    )
+    left = F.col("used").isNull() & (F.col("modified_at") < F.lit(as_of - retention))
+    total = lambda when, value, name: F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint").alias(name)
+    return files.where("table_name <> ''").groupBy("table_name").agg(
+        total(F.col("used"), F.col("rows"), "current_rows"),
+        total(left, F.col("rows"), "unreferenced_rows"),
+        total(left, F.lit(1), "unreferenced_files"),
+        total(left, F.col("file_size_in_bytes"), "unreferenced_bytes"),
+    )
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per top-level column: type, row count and non-NULL count, from one aggregate over ``df``."""
     fields = df.schema.fields

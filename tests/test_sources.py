@@ -121,3 +121,17 @@ def test_documents_become_a_table_with_the_schema_found(spark):
     assert {r["file_name"] for r in spark.table("people_test.bad").collect()} == {"3", "4", "5", "6", "7"}
     none = json_files.load_documents(files.where("content is null"), "people_test.good", f"{root}/good", "people_test.bad", f"{root}/bad")
     assert none.count() == 0
+
+
+def test_leftover_report_spares_young_and_current_files(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from lakeloom.sources.tables import table_replace, unreferenced_table_files
+
+    root, now = f"{tmp_path}/lake + more", datetime.now(timezone.utc)
+    table_replace(spark.range(5).toDF("a"), "leftovers.t", f"{root}/t")
+    table_replace(spark.range(3).toDF("b"), "leftovers.t", f"{root}/t")
+    report = lambda as_of: tuple(unreferenced_table_files(spark, root, as_of, timedelta(days=7)).first())[:3]
+    assert report(now + timedelta(days=8)) == ("t", 3, 5)
+    assert report(now) == ("t", 3, 0)
+    assert spark.table("leftovers.t").count() == 3
