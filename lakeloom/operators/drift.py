@@ -1,7 +1,8 @@
-"""Comparison of replicated documents with batch exports of the same collections."""
+"""Replicated documents and batch exports of the same collections: differences, and mirrors rebuilt from an export."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,12 @@ from lakeloom.operators.cdc import (
     DOCUMENT_ORDERS_MIRROR_SQL,
     DOCUMENT_PRODUCTS_MIRROR_SQL,
     MirrorSpec,
+    keyed_changes,
+    latest_per_key,
     mirror,
+    mirror_rows,
 )
+from lakeloom.operators.quality import utc
 
 EXACT = T.DecimalType(38, 10)
 
@@ -66,6 +71,33 @@ def mirror_drift(changes: DataFrame, exports: DataFrame, specs: tuple[MirrorSpec
     return reduce(DataFrame.unionByName, parts)
 
 
+def mirror_from_export(changes: DataFrame, exports: DataFrame, spec: MirrorSpec, exported_at: datetime) -> DataFrame:
+    """The live mirror of ``spec`` from the export taken at ``exported_at`` and only the changes made after it.
+
+    Rows have the mirror's fields, with dates as instants and decimals as
+    numbers, and ``from_export``.  A later change gives or hides its key's row;
+    changes up to the export count as part of it, however late the log has them.
+    """
+    taken = F.lit(utc(exported_at))
+    later = keyed_changes(changes, (spec.topic,), dedupe=False).where(F.timestamp_millis("ts_ms") > taken)
+    state = mirror_rows(latest_per_key(later, ["key_id"]), spec).alias("m")
+    others = [f for f in spec.schema.fields if f.name != spec.key]
+    sides = [_sides(f) for f in others]
+    written = T.StructType([T.StructField(f.name, side[0]) for f, side in zip(others, sides)])
+    base = (
+        exports.where((F.col("collection") == spec.topic.rsplit(".", 1)[-1]) & (F.col("_exported_at") == taken))
+        .select(F.col("_id").alias(spec.key), "document")
+        .dropDuplicates([spec.key])
+        .join(state.select(spec.key), spec.key, "left_anti")
+        .withColumn("_doc", F.from_json("document", written))
+    )
+    exported = base.select(spec.key, *[there.alias(f.name) for f, (_, _, there) in zip(others, sides)], F.lit(True).alias("from_export"))
+    changed = state.where(~F.col("__deleted")).select(
+        spec.key, *[here.alias(f.name) for f, (_, here, _) in zip(others, sides)], F.lit(False).alias("from_export")
+    )
+    return exported.unionByName(changed)
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB dialect), used by the tests
 
 
@@ -101,3 +133,16 @@ MIRROR_VS_EXPORT_DRIFT_SQL = "\nUNION ALL\n".join(
         }),
     ]
 )
+
+MIRROR_FROM_EXPORT_SQL = f"""
+WITH change_log AS (SELECT * FROM main.change_log WHERE CAST(value->>'$.source.ts_ms' AS BIGINT) > epoch_ms(TIMESTAMPTZ '2024-06-01 00:00:00+00')),
+live AS ({DOCUMENT_ORDERS_MIRROR_SQL}),
+touched AS (SELECT DISTINCT CAST(key->>'$.id' AS BIGINT) AS _id FROM change_log WHERE topic = 'docsrc.inventory.orders' AND value IS NOT NULL),
+base AS (SELECT DISTINCT ON (_id) * FROM inventory_exports
+         WHERE collection = 'orders' AND _exported_at = TIMESTAMPTZ '2024-06-01 00:00:00+00')
+SELECT _id, epoch_ms(order_date) AS order_date, purchaser_id, quantity, product_id, false AS from_export FROM live
+UNION ALL
+SELECT _id, timezone('UTC', CAST(document->>'$.order_date."$date"' AS TIMESTAMPTZ)), CAST(document->>'$.purchaser_id' AS BIGINT),
+       CAST(document->>'$.quantity' AS INTEGER), CAST(document->>'$.product_id' AS BIGINT), true
+FROM base WHERE _id NOT IN (SELECT _id FROM touched)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.extended_json import extended_json_decode
 from lakeloom.functions.nested import contact_lookup as lookup_contacts
 from lakeloom.functions.nested import nested_to_json as to_json_text
-from lakeloom.operators import models, quality
+from lakeloom.operators import cdc, identity, models, quality, sales
 from lakeloom.operators.quality import Rule
 from lakeloom.plans.io import read
 from lakeloom.sources.tables import preview as show_first
@@ -124,6 +124,21 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_total_check(stg_orders(spark, data_dir))
 
 
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_sales(read(spark, data_dir, "shop_products"), read(spark, data_dir, "shop_orders"))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported orders and payments against the replicated shipments: paid but never shipped, shipped but never paid."""
+    shipments = cdc.mirror(cdc.records(read(spark, data_dir, "change_log")), cdc.SHIPMENTS)
+    return sales.order_fulfilment(read(spark, data_dir, "shop_orders"), read(spark, data_dir, "card_payments"), shipments)
+
+
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records that are likely the same person."""
+    return identity.linked_customers(read(spark, data_dir, "shop_customers"))
+
+
 # ---------------------------------------------------------------- declared tests
 
 UNIQUE_TESTS = (
