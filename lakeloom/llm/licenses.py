@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from importlib.resources import files
 from math import ceil
@@ -92,10 +93,15 @@ def shared_prints(n: int) -> int:
 def distinct(found: Iterable[tuple]) -> Iterator[tuple]:
     """The best of the matches that share most of their span: highest coverage, then most words."""
     kept: list[tuple] = []
+    near: dict[tuple, list[tuple[int, int]]] = {}  # kept spans by document, magnitude of their length, and place in steps of it
     for row in sorted(found, key=lambda x: (-x[2], -x[5], x[1])):
         d, _, _, start, end, _ = row
-        if not any(d == o[0] and 2 * (min(end, o[4]) - max(start, o[3])) > max(end - start, o[4] - o[3]) for o in kept):
+        size = (end - start).bit_length()
+        # spans that share over half of the longer one differ at most twofold in length, and start within the shorter's double
+        cells = ((d, n, at) for n in (size - 1, size, size + 1) for at in range((start - (1 << size)) >> n, ((start + (1 << size)) >> n) + 1))
+        if not any(2 * (min(end, y) - max(start, x)) > max(end - start, y - x) for cell in cells for x, y in near.get(cell, ())):
             kept.append(row)
+            near.setdefault((d, size, start >> size), []).append((start, end))
     return iter(sorted(kept, key=lambda x: (x[0], x[3], x[1])))
 
 
@@ -145,26 +151,28 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None)
     def search(own: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
         word, start, end, doc = _words(own, cuts)
         first = np.searchsorted(doc, np.arange(len(cuts)))
+        chars = np.r_[0, np.cumsum((own & 0xC0) != 0x80)]  # characters before each byte
         for d, t, where, shift in candidates(word, doc):
             a, b, template = int(first[d]), int(first[d + 1]), known[t]
             band, ranked = max(2, int(BAND * len(template))), np.sort(shift)
             near = np.searchsorted(ranked, shift + band, "right") - np.searchsorted(ranked, shift - band)
-            spans, tried, whole = [], [], len(template) > LONG
+            tried, whole = [], len(template) > LONG  # shifts in order
+            apart, found = band // 2 if whole else 0, np.zeros(b - a, bool)  # words within a match
             hits = np.flatnonzero(near >= least[t])
             for i in hits[np.argsort(-near[hits], kind="stable")] if whole else hits:
                 at = int(shift[i])
-                if any(x <= where[i] <= y for x, y in spans) or any(abs(at - x) <= (band // 2 if whole else 0) for x in tried):
+                after = bisect_left(tried, at - apart)
+                if found[where[i] - a] or (after < len(tried) and tried[after] <= at + apart):
                     continue
-                tried.append(at)
+                insort(tried, at)
                 around = word[max(a, at - band) : min(b, max(a, at + len(template) + band + 1))]
                 if np.isin(template, around).sum() < COVERED * len(template):
                     continue
                 pairs = align(template, word[a:b], at - a)
                 if len(pairs) >= COVERED * len(template) and versions[t] <= {x for x, _ in pairs}:
                     x, y = a + pairs[0][1], a + pairs[-1][1]
-                    spans.append((x, y))
-                    text = own[cuts[d] : end[y]].tobytes()
-                    yield d, names[t], len(pairs) / len(template), len(text[: start[x] - cuts[d]].decode()), len(text.decode()), len(pairs)
+                    found[x - a : y + 1 - a] = True
+                    yield d, names[t], len(pairs) / len(template), *(int(chars[i] - chars[cuts[d]]) for i in (start[x], end[y])), len(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -106,6 +106,15 @@ def test_every_covered_short_notice_is_found(spark):
     assert got == {1: ("apache-2.0", 5), 2: ("mit", 4), **{10 + i: ("mit", 4) for i in range(5)}}
 
 
+def test_list_of_many_notices(spark):
+    """A long made-up list of third-party notices: each is found once, at its own place."""
+    notices = [f"é library {i}. {TEMPLATES['mit-text' if i % 2 else 'mpl-2.0-notice']}" for i in range(300)]
+    text = "\n".join(notices)
+    found = sorted(scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect(), key=lambda x: x.start)
+    assert [x.license for x in found] == ["mpl-2.0-notice", "mit-text"] * 150
+    assert all(text[x.start : x.end] in n for x, n in zip(found, notices, strict=True))
+
+
 def test_versions_and_full_texts(spark):
     names = ["gpl-2.0-full", "gpl-3.0-full", "mpl-2.0-full", "isc-full", "unlicense-full", "bsd-2-clause-full", "bsd-3-clause-full", "mit-full"]
     rows = [(i, f"Some words before. {TEMPLATES[name]} And after.") for i, name in enumerate(names)]
