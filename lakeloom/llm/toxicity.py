@@ -10,10 +10,11 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.scratch import written
+from lakeloom.session import in_parallel
 
 SAMPLE = 16_000  # labelled documents that a model is fitted on, half for the lexicon and half for the trees
 LEXICON = 2_000
@@ -89,11 +90,13 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` (``doc_id``, ``toxic``) teach the model, except those of
     held-out documents: a fifth, by the CRC-32 of the id's decimal text.  At
     most ``SAMPLE`` labelled documents are used, whatever the corpus's size.
-    Half of them give the lexicon; the other half fit the trees and the
-    isotonic curve that turns margins into calibrated scores.
+    Half of them give the lexicon; the other half fit the trees.  The isotonic
+    curve that turns margins into calibrated scores is fitted on margins that
+    two more sets of trees, each fitted on half of these rows, give the rows
+    they have not seen.
 
     NULL and empty texts score like a text without any signal.  Without
-    labels of both kinds, every score is 0.  Rows without ``doc_id`` are
+    two labels of each kind, every score is 0.  Rows without ``doc_id`` are
     scored and never learned from; conflicting labels count as toxic.
     """
     rest = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
@@ -102,17 +105,20 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     taught = written(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    kinds = {r.toxic for r in taught.where(half == 1).select("toxic").distinct().collect()}
+    kinds = {r["toxic"]: r["count"] for r in taught.where(half == 1).groupBy("toxic").count().collect()}
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    if kinds != {0, 1}:
+    if min(kinds.get(0, 0), kinds.get(1, 0)) < 2:
         return texts.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
     lexicon = learn_lexicon(taught.where(half == 0))
     train = features(taught.where(half == 1), lexicon).withColumn("label", F.col("toxic").cast("double"))
-    train = written(train.coalesce(2), "features")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, maxBins=32).fit(train)
-    margin = vector_to_array("rawPrediction")[1]
-    curve = IsotonicRegression(featuresCol="margin").fit(trees.transform(train).select("label", margin.alias("margin")))
+    # at most SAMPLE rows, dealt so that both folds hold both kinds
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("fold")), "doc_id"))
+    train = written(train.withColumn("fold", turn % 2).coalesce(2), "features")
+    model, margin = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, maxBins=32), vector_to_array("rawPrediction")[1]
+    trees, *others = in_parallel([lambda rows=rows: model.fit(rows) for rows in (train, train.where("fold = 1"), train.where("fold = 0"))])
+    unseen = [fitted.transform(train.where(F.col("fold") == fold)).select("label", margin.alias("margin")) for fold, fitted in enumerate(others)]
+    curve = IsotonicRegression(featuresCol="margin").fit(unseen[0].unionByName(unseen[1]))
     scored = trees.transform(features(texts, lexicon)).select("doc_id", margin.alias("margin"))
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("prediction")))
     scored = curve.transform(scored).select("doc_id", held_out.alias("held_out"), score.alias("score"))
