@@ -1,5 +1,6 @@
 """Loading, listing and table helpers on small made-up files."""
 
+import gzip
 import os
 import tempfile
 
@@ -123,6 +124,19 @@ def test_documents_become_a_table_with_the_schema_found(spark):
     assert none.count() == 0
 
 
+def test_fields_of_many_small_files_take_few_tasks(spark, tmp_path):
+    # made-up documents in folders, two of them compressed, and files that hold no single object
+    texts = {f"{i % 3}/{i}.json": f'\n{{"_id": {i},\n "a": [{{"zip": "é"}}]}}\n' for i in range(2400)}
+    texts |= {"0/x.json.gz": '\ufeff{"packed": 1.5}', "1/y.gz": '{"_id": "text"}', "bad.json": '{"lost": 1', "two.json": '{"lost": 1} {"lost": 2}', "none.json": ""}
+    for name, text in texts.items():
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    got = json_files.document_fields(spark, f"{tmp_path}/in", f"{tmp_path}/scratch").collect()
+    assert sorted(map(tuple, got)) == [("_id", "string"), ("a[].zip", "string"), ("packed", "double")]
+    assert len([*(tmp_path / "scratch").glob("part-*")]) <= 16 * spark.sparkContext.defaultParallelism
+
+
 def test_leftover_report_spares_young_and_current_files(spark, tmp_path):
     from datetime import datetime, timedelta, timezone
 
