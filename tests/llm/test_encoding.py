@@ -83,6 +83,16 @@ def test_pieces_are_those_of_the_model_and_decode_to_the_text(spark, small_dir):
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
 
 
+def test_words_share_their_ids_whatever_stands_around_them():
+    """Made-up words between line breaks and signs that no piece joins to a letter: each is searched once."""
+    pieces, r = Pieces(tokenizer_file("piece_bpe_32k.model")), random.Random(3)
+    words = ["".join(r.choices("etaonirsh", k=9)) for _ in range(40)]
+    text = " ".join(a + sign + b for a in words for b in words for sign in ("\n", ".\n", "☃"))
+    ids = pieces.encode(text)
+    assert ids.tolist() == [*pieces.search(SPACE + text.replace(" ", SPACE))] and pieces.decode(ids) == text
+    assert len(pieces.runs) < 4 * len(words)
+
+
 def test_licenses_with_edits(spark):
     rows = [
         (1, "é Foo bar\nReleased under the (MIT) license"),
